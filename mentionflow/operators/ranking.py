@@ -45,7 +45,7 @@ from mentionflow.plans.adjacency import (
     salt_of,
     write_bucketed,
 )
-from mentionflow.plans.workspace import Workspace, new_token
+from mentionflow.plans.workspace import Workspace, committed, list_names, new_token
 from mentionflow.sources.catalog import save_table, update_from
 
 # Start rank of the original job, which fixed the vertex count at 779443.
@@ -152,13 +152,14 @@ class RankJob:
 
     Layout inside the workspace folder: ``rank_vertices_<setup>`` (vertices
     with out-row counts), table ``rank_adjacency_<setup>`` (bucketed edges),
-    ``rank_state/round=<k>/attempt=<a>`` (rank rows after round k) and
-    ``rank_progress`` (one marker row per finished round, written after the
-    round's data, so a round without a marker is ignored and redone).
+    ``rank_state/setup=<setup>/round=<k>/attempt=<a>`` (rank rows after
+    round k) and
+    ``rank_setup/setup=<setup>`` (vertex count, start rank, bucket count,
+    written last during setup).  A round or setup counts only once its write
+    committed (the job commit leaves ``_SUCCESS``); an interrupted write is
+    ignored and redone under a new attempt name, so nothing is deleted.
     """
 
-    PROGRESS_SCHEMA = ("round bigint, attempt string, setup string, n_vertices bigint, "
-                       "start_rank double, n_buckets int")
     STATE_SCHEMA = "node string, buckets int, rank double"
 
     def __init__(self, edges: DataFrame, workspace: Workspace | None = None,
@@ -177,23 +178,38 @@ class RankJob:
         self._done: dict[int, str] = {}
 
     # -- stored state -------------------------------------------------------
-    def _load_progress(self) -> list:
-        df = self.ws.read("rank_progress", schema=self.PROGRESS_SCHEMA)
-        rows = [] if df is None else df.collect()
-        return sorted(rows, key=lambda r: r["round"])
-
-    def _record(self, rnd: int, attempt: str) -> None:
+    def _load_progress(self) -> bool:
+        """Find the saved setup and every committed round; False if none."""
+        setups = [n.split("=", 1)[1] for n in list_names(self.spark, self.ws.path("rank_setup"))
+                  if n.startswith("setup=")
+                  and committed(self.spark, self.ws.path("rank_setup", n))]
+        if not setups:
+            return False
+        info = self.spark.read.parquet(self.ws.path("rank_setup", f"setup={setups[0]}")).first()
+        self._setup = {"setup": setups[0], "n_vertices": info["n_vertices"],
+                       "start_rank": info["start_rank"], "n_buckets": info["n_buckets"]}
+        base = ("rank_state", f"setup={setups[0]}")
+        for rdir in list_names(self.spark, self.ws.path(*base)):
+            if not rdir.startswith("round="):
+                continue
+            rnd = int(rdir.split("=", 1)[1])
+            for adir in sorted(list_names(self.spark, self.ws.path(*base, rdir))):
+                if adir.startswith("attempt=") and committed(
+                        self.spark, self.ws.path(*base, rdir, adir)):
+                    self._done.setdefault(rnd, adir.split("=", 1)[1])
+        return 0 in self._done
+
+    def _save_setup(self) -> None:
         s = self._setup
-        marker = self.spark.range(1).select(
-            F.lit(int(rnd)).cast("long").alias("round"), F.lit(attempt).alias("attempt"),
-            F.lit(s["setup"]).alias("setup"), F.lit(int(s["n_vertices"])).cast("long").alias("n_vertices"),
+        self.spark.range(1).select(
+            F.lit(int(s["n_vertices"])).cast("long").alias("n_vertices"),
             F.lit(float(s["start_rank"])).cast("double").alias("start_rank"),
-            F.lit(int(s["n_buckets"])).cast("int").alias("n_buckets"))
-        marker.write.mode("append").parquet(self.ws.path("rank_progress"))
-        self._done[rnd] = attempt
+            F.lit(int(s["n_buckets"])).cast("int").alias("n_buckets"),
+        ).write.parquet(self.ws.path("rank_setup", f"setup={s['setup']}"))
 
     def _state_path(self, rnd: int, attempt: str) -> str:
-        return self.ws.path("rank_state", f"round={rnd}", f"attempt={attempt}")
+        return self.ws.path("rank_state", f"setup={self._setup['setup']}", f"round={rnd}",
+                            f"attempt={attempt}")
 
     def state(self, rnd: int) -> DataFrame:
         """Rank rows (``node, buckets, rank``) saved for round ``rnd``."""
@@ -251,7 +267,8 @@ class RankJob:
         attempt = new_token()
         vertices.where(F.col("node").isNotNull()).select(
             "node", "buckets", F.lit(start).alias("rank")).write.parquet(self._state_path(0, attempt))
-        self._record(0, attempt)
+        self._done[0] = attempt
+        self._save_setup()
         return True
 
     # -- rounds -------------------------------------------------------------
@@ -270,18 +287,11 @@ class RankJob:
                .agg(F.sum(F.col("w") * F.col("__r")).alias("rank")))
         attempt = new_token()
         new.write.parquet(self._state_path(rnd, attempt))
-        self._record(rnd, attempt)
+        self._done[rnd] = attempt
 
     def run(self) -> DataFrame:
         """Run (or finish) all rounds and return ``node, rank`` for every vertex."""
-        done = self._load_progress()
-        if done:
-            r0 = done[0]
-            self._setup = {"setup": r0["setup"], "n_vertices": r0["n_vertices"],
-                           "start_rank": r0["start_rank"], "n_buckets": r0["n_buckets"]}
-            for r in done:
-                self._done.setdefault(r["round"], r["attempt"])
-        elif not self._build():
+        if not self._load_progress() and not self._build():
             return self.spark.createDataFrame([], RANKS_SCHEMA)
         last = max(self._done)
         for rnd in range(last + 1, self.iterations + 1):

@@ -90,3 +90,31 @@ class Workspace:
 
     def __repr__(self) -> str:
         return f"Workspace({self.location!r})"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the (possibly remote) file system."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside folder ``path`` ([] if absent)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to folder ``path`` finished: its job commit
+    leaves a ``_SUCCESS`` marker, which a failed or interrupted write never
+    does."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
