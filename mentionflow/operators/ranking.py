@@ -151,7 +151,7 @@ class RankJob:
     shuffles; the default 0 keeps the computation exact.
 
     Layout inside the workspace folder: ``rank_vertices_<setup>`` (vertices
-    with out-row counts), table ``rank_adjacency_<setup>`` (bucketed edges),
+    with out-row counts and share weights ``1/d``), table ``rank_adjacency_<setup>`` (bucketed edges),
     ``rank_state/setup=<setup>/round=<k>/attempt=<a>`` (rank rows after
     round k) and
     ``rank_setup/setup=<setup>`` (vertex count, start rank, bucket count,
@@ -236,8 +236,11 @@ class RankJob:
     def _build(self) -> bool:
         setup = new_token()
         vpath = self.ws.path(f"rank_vertices_{setup}")
-        stats = vertex_stats(self.edges).withColumn(
-            "buckets", buckets_for(F.col("d") + 1, self.split_rows))
+        stats = vertex_stats(self.edges).select(
+            "node", "d",
+            F.when(F.col("node").isNotNull() & (F.col("d") > 0), F.lit(1.0) / F.col("d"))
+            .alias("out_weight"),
+            buckets_for(F.col("d") + 1, self.split_rows).alias("buckets"))
         stats.write.parquet(vpath)
         vertices = self.spark.read.parquet(vpath)
         n = vertices.count()

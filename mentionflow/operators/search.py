@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionflow.functions.text import LIVE_STREAM_TERMS, contains_all, weekday_prefix
+from mentionflow.sources.catalog import save_table
 
 
-def preview(df: DataFrame, n: int = 3) -> DataFrame:
-    """Any ``n`` rows of ``df``, unchanged; a cheap check that it reads."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = 3, save_as: str | None = None) -> DataFrame:
+    """Any ``n`` rows of ``df``, unchanged; a cheap check that it reads.
+
+    With ``save_as`` the rows are also saved as that new table (failing if
+    it exists) and the saved rows are returned.
+    """
+    rows = df.limit(n)
+    if save_as is None:
+        return rows
+    save_table(rows, save_as)
+    return df.sparkSession.table(save_as)
 
 
 def keyword_search(tweets: DataFrame, terms=LIVE_STREAM_TERMS) -> DataFrame:

@@ -16,7 +16,7 @@ grows.  Many searches can run at once, one per ``origin``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.plans.adjacency import (
@@ -101,10 +101,13 @@ class HopSearch:
             visited = dist.select(F.col("origin").alias("__vo"), F.col("node").alias("__vn"))
             fresh = reached.join(visited, (reached["origin"] == visited["__vo"])
                                  & (reached["node"] == visited["__vn"]), "left_anti")
-            fresh.select("origin", "node", "buckets",
-                         F.lit(level + 1).cast("long").alias("distance")).write.insertInto(name)
+            # the number of new vertices is observed while the rows are written
+            seen = Observation(f"level_{level + 1}")
+            (fresh.select("origin", "node", "buckets",
+                          F.lit(level + 1).cast("long").alias("distance"))
+             .observe(seen, F.count(F.lit(1)).alias("n")).write.insertInto(name))
             level += 1
-            if self.spark.table(name).where(F.col("distance") == F.lit(level)).limit(1).count() == 0:
+            if seen.get["n"] == 0:
                 break
         return self.spark.table(name).select("origin", "node", "distance")
 

@@ -45,6 +45,17 @@ BFS_HOP_HISTOGRAM_SQL = hop_sql(f"SELECT '{START_HANDLE}' AS node", 5) + (
 MULTI_SOURCE_BFS_SQL = hop_sql("SELECT DISTINCT twitter_username AS node FROM watch_handles", 5) + (
     "SELECT node, distance FROM dist")
 
+BFS_UNBOUNDED_SQL = f"""
+WITH RECURSIVE p AS (SELECT DISTINCT src, dst FROM graph_edges
+                     WHERE src IS NOT NULL AND dst IS NOT NULL),
+r(node, distance) USING KEY (node) AS (
+  SELECT '{START_HANDLE}', CAST(0 AS BIGINT)
+  UNION
+  SELECT DISTINCT p.dst, r.distance + 1 FROM r JOIN p ON p.src = r.node
+  WHERE p.dst NOT IN (SELECT node FROM recurring.r))
+SELECT node, distance FROM r
+"""
+
 WATCH_REACH_COUNTS_SQL = """
 WITH p AS (SELECT DISTINCT src, dst FROM graph_edges WHERE src IS NOT NULL AND dst IS NOT NULL),
 h AS (SELECT DISTINCT twitter_username FROM watch_handles),
