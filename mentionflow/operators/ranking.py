@@ -148,7 +148,10 @@ class RankJob:
     (source, salt) group may hold.  ``prune_below`` (relative to the start
     rank) drops rank rows smaller than that from the next round, trading a
     bounded loss of rank mass (at most ``prune_below`` per round) for smaller
-    shuffles; the default 0 keeps the computation exact.
+    shuffles; the default 0 keeps the computation exact.  ``save_every``
+    chains that many rounds into one job between saves: fewer writes, but a
+    restart resumes only from the last saved round.  ``trace`` needs every
+    round saved (the default 1).
 
     Layout inside the workspace folder: ``rank_vertices_<setup>`` (vertices
     with out-row counts and share weights ``1/d``), table ``rank_adjacency_<setup>`` (bucketed edges),
@@ -165,7 +168,7 @@ class RankJob:
     def __init__(self, edges: DataFrame, workspace: Workspace | None = None,
                  iterations: int = 20, initial_rank: float | None = None,
                  split_rows: int = DEFAULT_SPLIT_ROWS, n_buckets: int | None = None,
-                 prune_below: float = 0.0):
+                 prune_below: float = 0.0, save_every: int = 1):
         self.edges = edges
         self.spark: SparkSession = edges.sparkSession
         self.ws = workspace or Workspace.fresh(self.spark, "ranks")
@@ -174,6 +177,7 @@ class RankJob:
         self.split_rows = int(split_rows)
         self.n_buckets = num_buckets(self.spark, n_buckets)
         self.prune_below = float(prune_below)
+        self.save_every = max(1, int(save_every))
         self._setup: dict | None = None
         self._done: dict[int, str] = {}
 
@@ -275,8 +279,8 @@ class RankJob:
         return True
 
     # -- rounds -------------------------------------------------------------
-    def _step(self, rnd: int) -> None:
-        prev = self.state(rnd - 1)
+    def _advance(self, prev: DataFrame) -> DataFrame:
+        """One round from the rank rows ``prev`` (lazy)."""
         if self.prune_below > 0:
             prev = prev.where(F.col("rank") >= F.lit(self.prune_below * self._setup["start_rank"]))
         else:
@@ -286,19 +290,28 @@ class RankJob:
         adj = self.adjacency()
         joined = adj.join(rep.hint("shuffle_hash"),
                           (adj["src"] == rep["__n"]) & (adj["salt"] == rep["__salt"]))
-        new = (joined.groupBy(F.col("dst").alias("node"), F.col("dst_buckets").alias("buckets"))
-               .agg(F.sum(F.col("w") * F.col("__r")).alias("rank")))
+        return (joined.groupBy(F.col("dst").alias("node"), F.col("dst_buckets").alias("buckets"))
+                .agg(F.sum(F.col("w") * F.col("__r")).alias("rank")))
+
+    def _step(self, rnd: int, rounds: int = 1) -> None:
+        """Compute rounds ``rnd .. rnd + rounds - 1`` and save the last one."""
+        new = self.state(rnd - 1)
+        for _ in range(rounds):
+            new = self._advance(new)
+        last = rnd + rounds - 1
         attempt = new_token()
-        new.write.parquet(self._state_path(rnd, attempt))
-        self._done[rnd] = attempt
+        new.write.parquet(self._state_path(last, attempt))
+        self._done[last] = attempt
 
     def run(self) -> DataFrame:
         """Run (or finish) all rounds and return ``node, rank`` for every vertex."""
         if not self._load_progress() and not self._build():
             return self.spark.createDataFrame([], RANKS_SCHEMA)
         last = max(self._done)
-        for rnd in range(last + 1, self.iterations + 1):
-            self._step(rnd)
+        while last < self.iterations:
+            rounds = min(self.save_every, self.iterations - last)
+            self._step(last + 1, rounds)
+            last += rounds
         return self.ranks(self.iterations)
 
     def ranks(self, rnd: int) -> DataFrame:
@@ -341,10 +354,10 @@ class RankJob:
 
 def pagerank(edges: DataFrame, iterations: int = 20, initial_rank: float | None = None,
              workspace: Workspace | None = None, split_rows: int = DEFAULT_SPLIT_ROWS,
-             prune_below: float = 0.0) -> DataFrame:
+             prune_below: float = 0.0, save_every: int = 1) -> DataFrame:
     """``node, rank`` of every vertex after ``iterations`` rounds."""
     return RankJob(edges, workspace, iterations, initial_rank, split_rows,
-                   prune_below=prune_below).run()
+                   prune_below=prune_below, save_every=save_every).run()
 
 
 def leakage_audit(ranks: DataFrame) -> DataFrame:
