@@ -114,6 +114,30 @@ def reciprocal_mentions(edges: DataFrame) -> DataFrame:
     )
 
 
+def reciprocity(edges: DataFrame) -> DataFrame:
+    """Per handle: distinct mention targets, how many mention it back, and the share.
+
+    Counts distinct pairs with both ends present and different ends; handles
+    without such an outgoing pair have no row.  Each unordered pair is
+    aggregated once, then credited to both of its handles.
+    """
+    e = simple_edges(edges)
+    pairs = (e.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"),
+                      (F.col("src") < F.col("dst")).alias("forward"))
+             .groupBy("a", "b")
+             .agg(F.max(F.col("forward").cast("int")).alias("ab"),
+                  F.max((~F.col("forward")).cast("int")).alias("ba")))
+    mutual = (F.col("ab") + F.col("ba")) == 2
+    per = pairs.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.col("ab").alias("t"), mutual.cast("int").alias("m")),
+        F.struct(F.col("b").alias("node"), F.col("ba").alias("t"), mutual.cast("int").alias("m")),
+    )).alias("x")).select("x.*").where(F.col("t") == 1)
+    return per.groupBy("node").agg(
+        F.count(F.lit(1)).alias("n_targets"), F.sum("m").cast("long").alias("n_mutual")
+    ).select("node", "n_targets", "n_mutual",
+             (F.col("n_mutual") / F.col("n_targets")).alias("reciprocity"))
+
+
 def cohort_edges(edges: DataFrame, users: DataFrame, user_col: str = "twitter_username") -> DataFrame:
     """Edge rows whose ``src`` is one of ``users``; repeats kept.
 

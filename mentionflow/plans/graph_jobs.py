@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionflow.operators import degrees, edges as edge_ops, triangles
+from mentionflow.operators import components, degrees, edges as edge_ops, triangles
 from mentionflow.plans.workspace import Workspace
 from mentionflow.sources.catalog import append_table, create_table
 from mentionflow.sources.tables import EDGES_SCHEMA, read_edges, read_watch_handles
@@ -111,6 +111,15 @@ FROM p a JOIN p b ON a.src = b.dst AND a.dst = b.src
 WHERE a.src < a.dst
 """
 
+MENTION_RECIPROCITY_RATE_SQL = """
+WITH p AS (SELECT DISTINCT src, dst FROM graph_edges
+           WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst)
+SELECT a.src AS node, count(*) AS n_targets, count(b.src) AS n_mutual,
+       count(b.src) / count(*) AS reciprocity
+FROM p a LEFT JOIN p b ON a.src = b.dst AND a.dst = b.src
+GROUP BY a.src
+"""
+
 WATCH_COHORT_EDGES_SQL = """
 SELECT src, dst FROM graph_edges WHERE src IN (SELECT twitter_username FROM watch_handles)
 """
@@ -186,6 +195,16 @@ def reciprocal_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_ops.reciprocal_mentions(read_edges(spark, data_dir))
 
 
+def mention_reciprocity_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per handle, the share of its distinct mention targets that mention it back."""
+    return edge_ops.reciprocity(read_edges(spark, data_dir))
+
+
+def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each handle with the smallest handle of its weakly connected component."""
+    return components.connected_components(read_edges(spark, data_dir))
+
+
 def watch_cohort_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_ops.cohort_edges(read_edges(spark, data_dir), read_watch_handles(spark, data_dir))
 
