@@ -115,7 +115,7 @@ class HopSearch:
 def _as_sources(spark: SparkSession, start) -> DataFrame:
     if isinstance(start, DataFrame):
         return start
-    return spark.createDataFrame([(str(start),)], "node string")
+    return spark.range(1).select(F.lit(str(start)).alias("node"))
 
 
 def bfs(edges: DataFrame, start, n_iter: int | None = 5, workspace: Workspace | None = None,
