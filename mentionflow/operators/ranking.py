@@ -33,7 +33,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -245,9 +245,10 @@ class RankJob:
             F.when(F.col("node").isNotNull() & (F.col("d") > 0), F.lit(1.0) / F.col("d"))
             .alias("out_weight"),
             buckets_for(F.col("d") + 1, self.split_rows).alias("buckets"))
-        stats.write.parquet(vpath)
+        counted = Observation(f"vertices_{setup}")
+        stats.observe(counted, F.count(F.lit(1)).alias("n")).write.parquet(vpath)
         vertices = self.spark.read.parquet(vpath)
-        n = vertices.count()
+        n = counted.get["n"]
         if n == 0:
             return False
         start = float(self.initial_rank) if self.initial_rank is not None else 1.0 / n
