@@ -68,3 +68,18 @@ def test_restart_resumes(spark, data_root):
     jobs.keyword_alerts(spark, live, alerts_ws, folder=True)
     again = jobs.keyword_alerts(spark, live, alerts_ws, folder=True)
     assert rows(again) == rows(search.keyword_search(tweets))
+
+
+def test_changelog_compaction(spark):
+    from mentionflow.streaming.sinks import Changelog
+
+    ws = Workspace.fresh(spark, "changelog_test")
+    log = Changelog(spark, ws.path("log_test"), ["k"])
+    schema = "k string, v long"
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema), 0)
+    log.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    log.write_batch(spark.createDataFrame([("a", 2)], schema), 1)  # a replayed batch
+    assert rows(log.current()) == [(None, 1), ("a", 2), ("b", 1)]
+    assert log.compact() == 1
+    log.write_batch(spark.createDataFrame([("b", 5)], schema), 2)
+    assert rows(log.current()) == [(None, 1), ("a", 2), ("b", 5)]
