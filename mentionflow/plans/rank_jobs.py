@@ -53,7 +53,7 @@ PAGERANK_TOP100_SQL = unrolled_rank_sql() + (
 TOP_RANKED_WITH_RANK_SQL = unrolled_rank_sql() + (
     "SELECT node, rank FROM ranks ORDER BY rank DESC, node ASC NULLS LAST LIMIT 100")
 
-PAGERANK_REFERENCE_START_SQL = unrolled_rank_sql(start=ranking.FIXED_START_RANK) + (
+PAGERANK_FIXED_START_SQL = unrolled_rank_sql(start=ranking.FIXED_START_RANK) + (
     "SELECT node, rank FROM ranks")
 
 RANK_LEAKAGE_AUDIT_SQL = unrolled_rank_sql() + """
@@ -101,7 +101,7 @@ def top_ranked_with_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.top_ranked(ranking.pagerank(read_edges(spark, data_dir)), 100, with_rank=True)
 
 
-def pagerank_reference_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def pagerank_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.pagerank(read_edges(spark, data_dir), initial_rank=ranking.FIXED_START_RANK)
 
 

@@ -18,7 +18,7 @@ def edges(spark, data_root):
 
 
 @pytest.fixture(scope="module")
-def reference_ranks(edges):
+def exact_ranks(edges):
     return as_dict(ranking.pagerank(edges))
 
 
@@ -28,20 +28,20 @@ def _close(a, b):
         assert a[k] == pytest.approx(b[k], rel=1e-9, abs=1e-15)
 
 
-def test_resume_after_stop(spark, edges, reference_ranks):
+def test_resume_after_stop(spark, edges, exact_ranks):
     ws = Workspace.fresh(spark, "resume_test")
     ranking.RankJob(edges, ws, iterations=6).run()
     reopened = Workspace(spark, ws.location)
     job = ranking.RankJob(edges, reopened, iterations=20)
-    _close(as_dict(job.run()), reference_ranks)
+    _close(as_dict(job.run()), exact_ranks)
     # rounds 1..6 were not recomputed: exactly one committed attempt each
     assert sorted(job._done) == list(range(21))
     again = ranking.RankJob(edges, Workspace(spark, ws.location), iterations=20)
-    _close(as_dict(again.run()), reference_ranks)
+    _close(as_dict(again.run()), exact_ranks)
 
 
-def test_salted_adjacency_same_ranks(edges, reference_ranks):
-    _close(as_dict(ranking.pagerank(edges, split_rows=3)), reference_ranks)
+def test_salted_adjacency_same_ranks(edges, exact_ranks):
+    _close(as_dict(ranking.pagerank(edges, split_rows=3)), exact_ranks)
 
 
 def test_salted_hops_same_distances(spark, data_root, edges):
@@ -54,11 +54,11 @@ def test_salted_hops_same_distances(spark, data_root, edges):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
-def test_shuffle_partitions_do_not_change_ranks(spark, edges, reference_ranks):
+def test_shuffle_partitions_do_not_change_ranks(spark, edges, exact_ranks):
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        _close(as_dict(ranking.pagerank(edges)), reference_ranks)
+        _close(as_dict(ranking.pagerank(edges)), exact_ranks)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
 

@@ -33,7 +33,7 @@ CASES = [
 
 # Slow iterative analyses are checked on the small tables only.
 ITERATIVE = {"pagerank_all_ranks", "pagerank_top100", "top_ranked_with_rank",
-             "pagerank_reference_start", "rank_leakage_audit", "pagerank_round_trace",
+             "pagerank_fixed_start", "rank_leakage_audit", "pagerank_round_trace",
              "pagerank_resume", "live_streamer_ranks", "tweets_pagerank_top100",
              "stream_recapture_upsert", "tweets_upsert_recaptures"}
 
