@@ -48,7 +48,8 @@ from mentionflow.plans.adjacency import (
 from mentionflow.plans.workspace import Workspace, committed, list_names, new_token
 from mentionflow.sources.catalog import save_table, update_from
 
-# Start rank of the original job, which fixed the vertex count at 779443.
+# A fixed start rank of 1/779443 (a vertex count of 779443), for ranks that
+# must be comparable with ones computed from that fixed count.
 FIXED_START_RANK = 1.0 / 779443
 
 RANKS_SCHEMA = T.StructType(
