@@ -27,6 +27,9 @@ POST_TIME_PATTERN = (
     r"[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}$"
 )
 
+# The ISO form some deliveries use for post times, always in UTC.
+ISO_POST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+
 # Width of the id ranges that partition a posts table.  Post ids rise with
 # post time, so recaptures of recent posts touch only the newest partitions.
 DEFAULT_ID_BLOCK = 1 << 52
@@ -56,6 +59,21 @@ def post_time(create_time: str | Column) -> Column:
     return F.when(well_formed & weekday_ok, ts)
 
 
+def post_day(create_time: str | Column) -> Column:
+    """UTC calendar day of a post time in either accepted form, else NULL.
+
+    The day is read from the text (both forms are UTC), so the session time
+    zone plays no part; the text must still name a real time.
+    """
+    c = F.col(create_time) if isinstance(create_time, str) else create_time
+    normal_day = F.try_to_date(F.concat(F.substring(c, 27, 4), F.lit(" "), F.substring(c, 5, 6)),
+                               "yyyy MMM dd")
+    iso_ok = c.rlike(ISO_POST_TIME_PATTERN) & F.try_to_timestamp(
+        F.substring(c, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss")).isNotNull()
+    return (F.when(post_time(c).isNotNull(), normal_day)
+            .when(iso_ok, F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")))
+
+
 def validate_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split posts into ``(clean, rejected)``.
 

@@ -46,3 +46,19 @@ def streamers(tweets: DataFrame, terms=LIVE_STREAM_TERMS) -> DataFrame:
         tweets.where(contains_all("text", terms) & F.col("twitter_username").isNotNull())
         .select("twitter_username").distinct()
     )
+
+
+def daily_volume(tweets: DataFrame, terms=LIVE_STREAM_TERMS) -> DataFrame:
+    """Posts per UTC day, with how many mention a handle and announce a stream.
+
+    Posts whose time is missing or malformed form the NULL day.
+    """
+    from mentionflow.functions.text import first_mention
+    from mentionflow.operators.ingest import post_day
+
+    mentions = F.col("text").contains("@") & first_mention("text").isNotNull()
+    return tweets.groupBy(post_day("create_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(mentions).alias("n_mention_posts"),
+        F.count_if(contains_all("text", terms)).alias("n_live_posts"),
+    )

@@ -42,6 +42,34 @@ GROUP BY 1
 """
 
 
+DAILY_MENTION_VOLUME_SQL = r"""
+WITH t AS (
+  SELECT *,
+    CASE
+      WHEN regexp_full_match(create_time,
+             '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}')
+           AND try_strptime(create_time, '%a %b %d %H:%M:%S +0000 %Y') IS NOT NULL
+           AND strftime(try_strptime(create_time, '%a %b %d %H:%M:%S +0000 %Y'), '%a') = substr(create_time, 1, 3)
+        THEN CAST(try_strptime(create_time, '%a %b %d %H:%M:%S +0000 %Y') AS DATE)
+      WHEN regexp_full_match(create_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z')
+           AND try_strptime(substr(create_time, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+        THEN CAST(try_strptime(substr(create_time, 1, 19), '%Y-%m-%dT%H:%M:%S') AS DATE)
+    END AS day
+  FROM tweets)
+SELECT day, count(*) AS n_posts,
+       count(*) FILTER (WHERE strpos(text, '@') > 0
+                        AND regexp_extract(text, '@([a-zA-Z0-9_.+-]+)', 1) <> '') AS n_mention_posts,
+       count(*) FILTER (WHERE strpos(text, 'going live') > 0
+                        AND strpos(text, 'www.twitch') > 0) AS n_live_posts
+FROM t GROUP BY day
+"""
+
+
+def daily_mention_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per UTC day with mention and live-announcement counts."""
+    return search.daily_volume(read_tweets(spark, data_dir))
+
+
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three arbitrary posts, to check that the table reads."""
     return search.preview(read_tweets(spark, data_dir), 3)
