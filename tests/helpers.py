@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -23,8 +24,10 @@ def duck(data_dir: str):
 def norm(v):
     if isinstance(v, (bool, float, str)) or v is None:
         return v
-    if hasattr(v, "isoformat"):
+    if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     try:
         return int(v)
     except (TypeError, ValueError):
