@@ -205,6 +205,11 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.connected_components(read_edges(spark, data_dir))
 
 
+def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weakly connected component (named by its smallest handle) with its size."""
+    return components.component_sizes(components.connected_components(read_edges(spark, data_dir)))
+
+
 def watch_cohort_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_ops.cohort_edges(read_edges(spark, data_dir), read_watch_handles(spark, data_dir))
 

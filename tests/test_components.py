@@ -61,3 +61,16 @@ NAMES = st.sampled_from(["a", "b", "c", "d", "e", "f", "A", None])
 def test_random_graphs(spark, pairs):
     got = as_dict(connected_components(edges_df(spark, pairs)), value="component")
     assert got == union_find(pairs)
+
+
+def test_component_sizes_job(spark, data_root):
+    from mentionflow.plans import graph_jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    pairs = [(r["src"], r["dst"]) for r in read_edges(spark, folder).collect()]
+    labels = union_find(pairs)
+    want = {}
+    for label in labels.values():
+        want[label] = want.get(label, 0) + 1
+    got = {r["component"]: r["n_nodes"] for r in graph_jobs.component_sizes(spark, folder).collect()}
+    assert got == want
