@@ -7,11 +7,12 @@ frontier) to the edge list and keeps the destinations not reached before.
 
 ``HopSearch`` lays the distinct edges out once as a salted, bucketed table
 (see ``mentionflow.plans.adjacency``), so each round shuffles only the
-frontier and the visited set, never the edge list, and a handle with a huge
-out-list is split over many tasks.  Reached vertices are appended to a
-distances table partitioned by distance: reading the frontier prunes to one
-partition, and every round's output is already saved, so lineage never
-grows.  Many searches can run at once, one per ``origin``.
+frontier and the newly reached vertices, never the edge list, and a handle
+with a huge out-list is split over many tasks.  Reached vertices are appended
+to a distances table partitioned by distance and bucketed by (origin, node):
+reading the frontier prunes to one partition, the check against vertices
+reached before reads the table in place without a shuffle, and every round's
+output is already saved, so lineage never grows.  Many searches can run at once, one per ``origin``.
 """
 
 from __future__ import annotations
@@ -65,8 +66,9 @@ class HopSearch:
                .join(vd, pairs["dst"] == vd["__t"], "left")
                .select("src", salt_of("dst", "__b").alias("salt"), "dst",
                        F.coalesce("__db", F.lit(1)).alias("dst_buckets")))
+        self.n_buckets = num_buckets(self.spark, n_buckets)
         self.adjacency = write_bucketed(adj, self.ws.name(f"hop_adjacency_{token}"),
-                                        num_buckets(self.spark, n_buckets))
+                                        self.n_buckets)
 
     def _start_rows(self, sources: DataFrame) -> DataFrame:
         """``origin, node, buckets, distance`` rows for the sources."""
@@ -85,8 +87,11 @@ class HopSearch:
         search stops early at a round that reaches nothing new.
         """
         name = table or self.ws.name(f"distances_{new_token()}")
-        (self._start_rows(sources).write.mode("overwrite")
-         .partitionBy("distance").saveAsTable(name))
+        # partitioned by distance (a frontier read prunes to one folder) and
+        # bucketed by (origin, node), so the visited check reads in place
+        (self._start_rows(sources).repartition(self.n_buckets, "origin", "node")
+         .write.mode("overwrite").partitionBy("distance")
+         .bucketBy(self.n_buckets, "origin", "node").saveAsTable(name))
         level = 0
         while n_iter is None or level < n_iter:
             dist = self.spark.table(name)
@@ -96,10 +101,13 @@ class HopSearch:
             adj = self.adjacency
             step = adj.join(rep.hint("shuffle_hash"),
                             (adj["src"] == rep["__n"]) & (adj["salt"] == rep["__salt"]))
-            reached = step.groupBy(F.col("__o").alias("origin"), F.col("dst").alias("node")).agg(
-                F.first("dst_buckets").alias("buckets"))
+            reached = (step.select(F.col("__o").alias("origin"), F.col("dst").alias("node"),
+                                   "dst_buckets")
+                       .repartition(self.n_buckets, "origin", "node")
+                       .groupBy("origin", "node").agg(F.first("dst_buckets").alias("buckets")))
             visited = dist.select(F.col("origin").alias("__vo"), F.col("node").alias("__vn"))
-            fresh = reached.join(visited, (reached["origin"] == visited["__vo"])
+            fresh = reached.join(visited.hint("shuffle_hash"),
+                                 (reached["origin"] == visited["__vo"])
                                  & (reached["node"] == visited["__vn"]), "left_anti")
             # the number of new vertices is observed while the rows are written
             seen = Observation(f"level_{level + 1}")
