@@ -58,3 +58,23 @@ def test_no_python_in_plans(spark, data_root, job):
 def test_aggregations_combine_before_shuffle(spark, data_root):
     text = plan_text(graph_jobs.in_degree(spark, os.path.join(data_root, "sf0.001")))
     assert "partial_count" in text
+
+
+def test_visited_check_reads_distances_in_place(spark, data_root):
+    from mentionflow.operators import traversal
+
+    edges = read_edges(spark, os.path.join(data_root, "sf0.001"))
+    search = traversal.HopSearch(edges)
+    table = search.ws.name("distances_plan")
+    start = spark.range(1).select(F.lit("").alias("origin"), F.lit("streamhub_live").alias("node"))
+    search.run(start, 1, table=table)
+    dist = spark.table(table)
+    reached = dist.select("origin", "node").repartition(search.n_buckets, "origin", "node")
+    visited = dist.select(F.col("origin").alias("__vo"), F.col("node").alias("__vn"))
+    anti = reached.join(visited.hint("shuffle_hash"),
+                        (reached["origin"] == visited["__vo"]) & (reached["node"] == visited["__vn"]),
+                        "left_anti")
+    text = plan_text(anti)
+    assert "Bucketed: true" in text and "LeftAnti" in text
+    # the vertices reached before are never shuffled
+    assert "hashpartitioning(__vo" not in text
