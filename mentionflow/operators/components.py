@@ -1,16 +1,14 @@
-"""Weakly connected components of the mention graph.
+"""Weakly connected components of a graph of links.
 
-Every non-NULL handle gets the smallest handle of its component as its
-label, following edges in either direction (rows with a NULL end connect
-nothing).  Labels spread by min-label propagation: in each round every vertex
-whose label dropped in the previous round offers it to its neighbours, and
-each vertex keeps the smallest label it has seen.  The search stops at the
-first round where no label changes; the number of changed labels is observed
-while the round is written, so convergence costs no extra job.
-
-The undirected edges are laid out once as a salted, bucketed table (the same
-layout as the hop search), so a round shuffles only the vertices that changed
-and the label table, never the edges.
+Every node gets the smallest node of its component as its label.  Links are
+rewired in alternating steps: first every node ties its larger neighbours to
+its smallest one (large star), then its smaller neighbours and itself (small
+star).  Both steps keep components whole, and each shortens the longest chain
+of links by a constant factor, so the number of rounds grows with the
+logarithm of a component's diameter.  In the end every component is a star
+around its smallest node.  No step holds all links of a node in one task: the
+smallest neighbour is a partial aggregate, and a node with many links meets it
+in a join that adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -18,55 +16,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from mentionflow.operators.traversal import HopSearch
-from mentionflow.plans.adjacency import DEFAULT_SPLIT_ROWS, replicate
-from mentionflow.plans.workspace import Workspace, new_token
+from mentionflow.plans.workspace import checkpoint_root, new_token
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component``: each non-NULL handle with its component's smallest handle.
+
+    Rows with a NULL end connect nothing.
+    """
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).where("node is not null").distinct()
+    labels = component_labels(edges.select("src", "dst")).withColumnRenamed("node", "linked")
+    return nodes.join(labels, nodes["node"] == labels["linked"], "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
+
 
+def component_labels(links: DataFrame) -> DataFrame:
+    """``node, component`` of every node that a row of the two-column table ``links`` ties to another one."""
+    spark = links.sparkSession
+    folder = f"{checkpoint_root(spark)}/components-{new_token()}"
+    a, b = (F.col(c) for c in links.columns)
+    stars = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct()
+    before, turn = None, 0
+    while True:
+        seen = Observation(f"links-{new_token()}")
+        stars.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node", "near")).alias("hash")).write.parquet(
+            f"{folder}/{turn}")
+        stars = spark.read.parquet(f"{folder}/{turn}")
+        if seen.get == before:
+            return stars.withColumnRenamed("near", "component")
+        before, turn = seen.get, turn + 1
+        stars = _small_star(_large_star(stars))
 
-def connected_components(edges: DataFrame, workspace: Workspace | None = None,
-                         max_rounds: int | None = None,
-                         split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
-    """``node, component``: each non-NULL handle with its component's smallest handle."""
-    spark = edges.sparkSession
-    ws = workspace or Workspace.fresh(spark, "components")
-    e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()
-                    & (F.col("src") != F.col("dst"))).select("src", "dst")
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    search = HopSearch(both, ws, split_rows)
-    run = new_token()
 
-    def path(rnd: int) -> str:
-        return ws.path("components", f"run={run}", f"round={rnd}")
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select("near", "node"))
+    low = both.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("low"))
+    return both.where("near > node").join(low, "node").select(F.col("near").alias("node"), F.col("low").alias("near")).distinct()
 
-    verts = (edges.select(F.explode(F.array("src", "dst")).alias("node"))
-             .where(F.col("node").isNotNull()).distinct())
-    v = spark.table(search.vertex_table).select(F.col("node").alias("__n"), "buckets")
-    (verts.join(v, verts["node"] == v["__n"], "left")
-     .select("node", F.coalesce("buckets", F.lit(1)).alias("buckets"),
-             F.col("node").alias("label"), F.lit(True).alias("changed"))
-     .write.parquet(path(0)))
 
-    rnd = 0
-    while max_rounds is None or rnd < max_rounds:
-        state = spark.read.parquet(path(rnd))
-        movers = replicate(state.where("changed")).select(
-            F.col("node").alias("__n"), F.col("salt").alias("__salt"), F.col("label").alias("__l"))
-        adj = search.adjacency
-        offers = adj.join(movers.hint("shuffle_hash"),
-                          (adj["src"] == movers["__n"]) & (adj["salt"] == movers["__salt"])).select(
-            F.col("dst").alias("node"), F.col("dst_buckets").alias("buckets"),
-            F.col("__l").alias("label"), F.lit(None).cast("string").alias("own"))
-        current = state.select("node", "buckets", "label", F.col("label").alias("own"))
-        merged = (current.unionByName(offers).groupBy("node", "buckets")
-                  .agg(F.min("label").alias("label"), F.min("own").alias("own"))
-                  .where(F.col("own").isNotNull())
-                  .select("node", "buckets", "label", (F.col("label") < F.col("own")).alias("changed")))
-        seen = Observation(f"components_{run}_{rnd + 1}")
-        merged.observe(seen, F.count_if(F.col("changed")).alias("n")).write.parquet(path(rnd + 1))
-        rnd += 1
-        if seen.get["n"] == 0:
-            break
-    return spark.read.parquet(path(rnd)).select("node", F.col("label").alias("component"))
+def _small_star(links: DataFrame) -> DataFrame:
+    low = links.groupBy("node").agg(F.min("near").alias("low"))
+    others = links.join(low, "node").where("near != low").select(F.col("near").alias("node"), F.col("low").alias("near"))
+    return low.withColumnRenamed("low", "near").union(others).distinct()
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

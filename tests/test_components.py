@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from mentionflow.operators.components import component_sizes, connected_components
+from mentionflow.plans.workspace import checkpoint_root
 from mentionflow.sources.tables import read_edges
 from tests.helpers import as_dict, edges_df
 
@@ -40,8 +41,6 @@ def test_real_edges(spark, data_root):
     pairs = [(r["src"], r["dst"]) for r in edges.collect()]
     got = as_dict(connected_components(edges), value="component")
     assert got == union_find(pairs)
-    salted = as_dict(connected_components(edges, split_rows=2), value="component")
-    assert salted == got
 
 
 def test_long_chain(spark):
@@ -53,6 +52,16 @@ def test_long_chain(spark):
     assert [tuple(r) for r in component_sizes(comps).collect()] == [("h00", 31)]
 
 
+def test_rounds_grow_with_the_logarithm(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    names = [f"h{i:04d}" for i in range(1001)]
+    comps = connected_components(edges_df(spark, list(zip(names[1:], names[:-1]))))
+    assert comps.where("component <> 'h0000'").count() == 0
+    [folder] = [d for d in set(os.listdir(root)) - before if d.startswith("components-")]
+    assert len(os.listdir(os.path.join(root, folder))) <= 14
+
+
 NAMES = st.sampled_from(["a", "b", "c", "d", "e", "f", "A", None])
 
 
