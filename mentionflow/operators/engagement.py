@@ -9,7 +9,7 @@ bars are one-row aggregates, the only frames this module broadcasts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionflow.functions.text import weekday_prefix
@@ -45,6 +45,11 @@ def user_avg_likes(tweets: DataFrame) -> DataFrame:
     return tweets.groupBy("twitter_username").agg(F.avg("like_num").alias("avg_likes"))
 
 
+def reaches(value: str, bar: str) -> Column:
+    """Whether a value is at its bar or above; means of equal numbers may differ in their last digits."""
+    return F.col(value) >= F.col(bar) - F.abs(F.col(bar)) * 1e-12
+
+
 def popularity_bars(tweets: DataFrame, edges: DataFrame) -> DataFrame:
     """One row: ``like_bar`` and ``degree_bar``."""
     like_bar = user_avg_likes(tweets).agg(F.avg("avg_likes").alias("like_bar"))
@@ -62,10 +67,10 @@ def handle_classes(tweets: DataFrame, edges: DataFrame) -> DataFrame:
     bars = F.broadcast(popularity_bars(tweets, edges))
     both = means.join(degs, means["twitter_username"] == degs["node"]).crossJoin(bars)
     cls = (
-        F.when((F.col("avg_likes") >= F.col("like_bar"))
-               & (F.col("in_degree") >= F.col("degree_bar")), F.lit(POPULAR))
-        .when((F.col("avg_likes") < F.col("like_bar"))
-              & (F.col("in_degree") < F.col("degree_bar")), F.lit(UNPOPULAR))
+        F.when((reaches("avg_likes", "like_bar"))
+               & (reaches("in_degree", "degree_bar")), F.lit(POPULAR))
+        .when((~reaches("avg_likes", "like_bar"))
+              & (~reaches("in_degree", "degree_bar")), F.lit(UNPOPULAR))
         .otherwise(F.lit(NEITHER))
     )
     return both.select(F.col("twitter_username").alias("handle"), cls.alias("class"))
@@ -151,10 +156,10 @@ def engagement_profile(tweets: DataFrame, edges: DataFrame) -> DataFrame:
     )
     bars = F.broadcast(popularity_bars(tweets, edges))
     cls = (
-        F.when(F.col("is_dst") & (F.col("avg_likes") >= F.col("like_bar"))
-               & (F.col("in_degree") >= F.col("degree_bar")), F.lit(POPULAR))
-        .when(F.col("is_dst") & (F.col("avg_likes") < F.col("like_bar"))
-              & (F.col("in_degree") < F.col("degree_bar")), F.lit(UNPOPULAR))
+        F.when(F.col("is_dst") & (reaches("avg_likes", "like_bar"))
+               & (reaches("in_degree", "degree_bar")), F.lit(POPULAR))
+        .when(F.col("is_dst") & (~reaches("avg_likes", "like_bar"))
+              & (~reaches("in_degree", "degree_bar")), F.lit(UNPOPULAR))
         .otherwise(F.lit(NEITHER))
     )
     return prof.crossJoin(bars).select(

@@ -105,7 +105,7 @@ def _pick(df: DataFrame, key: str, order: list[Column], cols: list[str]) -> Data
 
 def best_per_id(posts: DataFrame, tie_cols=("text", "twitter_username", "create_time")) -> DataFrame:
     """One row per id: most likes (NULL lowest), then first in ``tie_cols`` order."""
-    order = [F.col("like_num").isNull().alias("__o0"), (-F.col("like_num")).alias("__o1")]
+    order = [F.col("like_num").isNull().alias("__o0"), F.bitwise_not("like_num").alias("__o1")]
     order += [F.col(c).alias(f"__t{i}") for i, c in enumerate(tie_cols)]
     return _pick(posts, "id", order, posts.columns).select(*posts.columns)
 
@@ -141,13 +141,14 @@ def merge_by_key(spark: SparkSession, table: str, updates: DataFrame, key: str =
     batch leaves the table unchanged.
     """
     ws = workspace or Workspace.fresh(spark, "merge")
-    touched = updates.select(partition_col).distinct()
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]  # at most one per partition
     current = spark.table(table)
-    affected = current.join(touched, partition_col, "left_semi")
+    affected = current.where(F.col(partition_col).isin(touched))
     merged = upsert(affected, updates.select(*current.columns), key)
     stage = ws.name(f"merge_stage_{new_token()}")
     merged.write.partitionBy(partition_col).saveAsTable(stage)
     spark.table(stage).select(*current.columns).write.insertInto(table, overwrite=True)
+    spark.sql(f"DROP TABLE {stage}")
 
 
 def create_partitioned(df: DataFrame, table: str, partition_col: str) -> None:

@@ -146,10 +146,7 @@ class RankJob:
     ``iterations`` is the total number of rounds, counted across runs: a job
     re-created on the same workspace continues from its last finished round.
     ``initial_rank`` replaces ``1/N``.  ``split_rows`` bounds the edges one
-    (source, salt) group may hold.  ``prune_below`` (relative to the start
-    rank) drops rank rows smaller than that from the next round, trading a
-    bounded loss of rank mass (at most ``prune_below`` per round) for smaller
-    shuffles; the default 0 keeps the computation exact.  ``save_every``
+    (source, salt) group may hold.  ``save_every``
     chains that many rounds into one job between saves: fewer writes, but a
     restart resumes only from the last saved round.  ``trace`` needs every
     round saved (the default 1).
@@ -169,7 +166,7 @@ class RankJob:
     def __init__(self, edges: DataFrame, workspace: Workspace | None = None,
                  iterations: int = 20, initial_rank: float | None = None,
                  split_rows: int = DEFAULT_SPLIT_ROWS, n_buckets: int | None = None,
-                 prune_below: float = 0.0, save_every: int = 1):
+                 save_every: int = 1):
         self.edges = edges
         self.spark: SparkSession = edges.sparkSession
         self.ws = workspace or Workspace.fresh(self.spark, "ranks")
@@ -177,10 +174,10 @@ class RankJob:
         self.initial_rank = initial_rank
         self.split_rows = int(split_rows)
         self.n_buckets = num_buckets(self.spark, n_buckets)
-        self.prune_below = float(prune_below)
         self.save_every = max(1, int(save_every))
         self._setup: dict | None = None
         self._done: dict[int, str] = {}
+        self._fingerprint: str | None = None
 
     # -- stored state -------------------------------------------------------
     def _load_progress(self) -> bool:
@@ -191,6 +188,8 @@ class RankJob:
         if not setups:
             return False
         info = self.spark.read.parquet(self.ws.path("rank_setup", f"setup={setups[0]}")).first()
+        if info["input"] != self.fingerprint():
+            raise ValueError(f"{self.ws.location} holds the ranks of other edges or of another start rank")
         self._setup = {"setup": setups[0], "n_vertices": info["n_vertices"],
                        "start_rank": info["start_rank"], "n_buckets": info["n_buckets"]}
         base = ("rank_state", f"setup={setups[0]}")
@@ -204,12 +203,21 @@ class RankJob:
                     self._done.setdefault(rnd, adir.split("=", 1)[1])
         return 0 in self._done
 
+    def fingerprint(self) -> str:
+        """Number and hash of the edge rows, whatever their order, and the start rank asked for."""
+        if self._fingerprint is None:
+            row = self.edges.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.pmod(
+                F.xxhash64("src", "dst"), F.lit(1_000_003))), F.lit(0))).first()
+            self._fingerprint = f"{row[0]}:{row[1]}:{self.initial_rank}"
+        return self._fingerprint
+
     def _save_setup(self) -> None:
         s = self._setup
         self.spark.range(1).select(
             F.lit(int(s["n_vertices"])).cast("long").alias("n_vertices"),
             F.lit(float(s["start_rank"])).cast("double").alias("start_rank"),
             F.lit(int(s["n_buckets"])).cast("int").alias("n_buckets"),
+            F.lit(self.fingerprint()).alias("input"),
         ).write.parquet(self.ws.path("rank_setup", f"setup={s['setup']}"))
 
     def _state_path(self, rnd: int, attempt: str) -> str:
@@ -283,10 +291,7 @@ class RankJob:
     # -- rounds -------------------------------------------------------------
     def _advance(self, prev: DataFrame) -> DataFrame:
         """One round from the rank rows ``prev`` (lazy)."""
-        if self.prune_below > 0:
-            prev = prev.where(F.col("rank") >= F.lit(self.prune_below * self._setup["start_rank"]))
-        else:
-            prev = prev.where(F.col("rank") != 0)
+        prev = prev.where(F.col("rank") != 0)
         rep = replicate(prev).select(F.col("node").alias("__n"), F.col("salt").alias("__salt"),
                                      F.col("rank").alias("__r"))
         adj = self.adjacency()
@@ -347,19 +352,20 @@ class RankJob:
         out = per.groupBy("round").agg(
             F.sum("cur").alias("__sum"),
             F.sum(F.abs(F.col("cur") - F.col("prev"))).alias("__l1"))
-        return out.crossJoin(F.broadcast(null_vertex)).select(
-            F.col("round").cast("long").alias("round"),
-            (F.col("__sum") + F.col("__null_rank")).alias("rank_sum"),
-            F.when(F.col("round") == 0, F.lit(None).cast("double"))
-            .otherwise(F.col("__l1")).alias("l1_change"))
+        # a round after which no rank is left has no rows of its own
+        every = self.spark.range(self.iterations + 1).select(F.col("id").alias("round"))
+        zero = F.lit(0.0)
+        return every.join(out, "round", "left").crossJoin(F.broadcast(null_vertex)).select(
+            "round", (F.coalesce("__sum", zero) + F.col("__null_rank")).alias("rank_sum"),
+            F.when(F.col("round") > 0, F.coalesce("__l1", zero)).alias("l1_change"))
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, initial_rank: float | None = None,
              workspace: Workspace | None = None, split_rows: int = DEFAULT_SPLIT_ROWS,
-             prune_below: float = 0.0, save_every: int = 1) -> DataFrame:
+             save_every: int = 1) -> DataFrame:
     """``node, rank`` of every vertex after ``iterations`` rounds."""
     return RankJob(edges, workspace, iterations, initial_rank, split_rows,
-                   prune_below=prune_below, save_every=save_every).run()
+                   save_every=save_every).run()
 
 
 def leakage_audit(ranks: DataFrame) -> DataFrame:

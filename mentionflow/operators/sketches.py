@@ -27,7 +27,7 @@ def approx_vertex_count(edges: DataFrame, rsd: float = 0.005) -> DataFrame:
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
     return ends.agg(
         (F.approx_count_distinct("node", rsd)
-         + F.max(F.col("node").isNull().cast("int"))).cast("double").alias("n_vertices_estimate"))
+         + F.coalesce(F.max(F.col("node").isNull().cast("int")), F.lit(0))).cast("double").alias("n_vertices_estimate"))
 
 
 def _misra_gries(column: str, capacity: int):

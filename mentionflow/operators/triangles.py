@@ -39,25 +39,17 @@ def cycles(edges: DataFrame, sample_fraction: float = 1.0, seed: int = 0) -> Dat
     """Every directed three-cycle once as ``(x, y, z)``: x->y, y->z, z->x.
 
     ``x`` is the cycle's lowest vertex in degree order.  With
-    ``sample_fraction`` below 1, each oriented edge at ``x`` is kept with
-    probability sqrt(fraction), decided by a hash of the edge, so every cycle
-    survives with probability ``sample_fraction`` (used for estimates).
+    ``sample_fraction`` below 1, only that share of the paths z->x->y, chosen
+    by a hash, is looked up for its closing edge (used for estimates).
     """
     pairs = simple_edges(edges)
     e = _ordered_edges(pairs)
     up_out = e.where(F.col("src_lower")).select(F.col("src").alias("x"), F.col("dst").alias("y"))
     up_in = e.where(~F.col("src_lower")).select(F.col("dst").alias("x2"), F.col("src").alias("z"))
-    if sample_fraction < 1.0:
-        keep = float(sample_fraction) ** 0.5
-        limit = int(keep * (1 << 62))
-
-        def kept(a, b, salt):
-            h = F.xxhash64(F.col(a), F.col(b), F.lit(seed), F.lit(salt))
-            return F.pmod(h, F.lit(1 << 62)) < F.lit(limit)
-
-        up_out = up_out.where(kept("x", "y", 1))
-        up_in = up_in.where(kept("x2", "z", 2))
     wedges = up_out.join(up_in, up_out["x"] == up_in["x2"]).where(F.col("y") != F.col("z"))
+    if sample_fraction < 1.0:
+        wedges = wedges.where(F.pmod(F.xxhash64("x", "y", "z", F.lit(seed)), F.lit(1 << 30))
+                              < int(sample_fraction * (1 << 30)))
     closing = pairs.select(F.col("src").alias("__y"), F.col("dst").alias("__z"))
     found = wedges.join(
         closing, (wedges["y"] == closing["__y"]) & (wedges["z"] == closing["__z"]), "left_semi")
@@ -105,22 +97,17 @@ def triangles_per_user(edges: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.count(F.lit(1)).alias("n_triangles")))
 
 
-def approx_triangle_count(edges: DataFrame, max_wedges: int = 50_000_000, seed: int = 0) -> DataFrame:
-    """One row: an unbiased estimate of the number of directed three-cycles.
+def approx_triangle_count(edges: DataFrame, enough: int = 1500, seed: int = 0) -> DataFrame:
+    """One row: an estimate of the number of directed three-cycles.
 
-    The number of candidate paths the exact count would enumerate is itself
-    a cheap aggregate; when it exceeds ``max_wedges`` the oriented edges are
-    hash-sampled so that about ``max_wedges`` paths remain, and the count of
-    closed samples is scaled back up.  Below the budget the result is exact.
-    A graph without cycles always gives 0.
+    A share of the candidate paths is looked up for its closing edge, eight
+    times as many on each turn, until ``enough`` cycles are found: the error
+    is then about one in the root of ``enough``.  A graph with fewer cycles
+    ends with all paths, and so with the exact number.
     """
-    pairs = simple_edges(edges)
-    e = _ordered_edges(pairs)
-    per_x = (e.select(F.when(F.col("src_lower"), F.col("src")).otherwise(F.col("dst")).alias("x"),
-                      F.col("src_lower").cast("long").alias("o"),
-                      (~F.col("src_lower")).cast("long").alias("i"))
-             .groupBy("x").agg(F.sum("o").alias("o"), F.sum("i").alias("i")))
-    n_wedges = per_x.agg(F.sum(F.col("o") * F.col("i")).alias("w")).first()["w"] or 0
-    fraction = 1.0 if n_wedges <= max_wedges else max_wedges / float(n_wedges)
-    found = cycles(edges, sample_fraction=fraction, seed=seed)
-    return found.agg((F.count(F.lit(1)) / F.lit(fraction)).cast("double").alias("n_triangles_estimate"))
+    fraction = 1 / 4096
+    while True:
+        found = cycles(edges, fraction, seed).count()
+        if found >= enough or fraction == 1:
+            return edges.sparkSession.range(1).select(F.lit(found / fraction).alias("n_triangles_estimate"))
+        fraction = min(1.0, fraction * 8)

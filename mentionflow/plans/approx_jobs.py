@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from mentionflow.operators import ranking, sketches, triangles
 from mentionflow.sources.tables import read_edges, read_tweets
 
-# Rank rows below this fraction of the start rank are not passed on, and
-# rounds are chained five at a time between saves.
-APPROX_RANK_PRUNE = 1e-6
+# Rounds are chained five at a time between saves.
 APPROX_RANK_SAVE_EVERY = 5
 
 
@@ -41,6 +39,5 @@ def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_pagerank_top100(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranks = ranking.pagerank(read_edges(spark, data_dir), prune_below=APPROX_RANK_PRUNE,
-                             save_every=APPROX_RANK_SAVE_EVERY)
+    ranks = ranking.pagerank(read_edges(spark, data_dir), save_every=APPROX_RANK_SAVE_EVERY)
     return ranking.top_ranked(ranks, 100, with_rank=True)

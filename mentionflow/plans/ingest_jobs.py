@@ -67,10 +67,12 @@ def tweets_ingest_validate(spark: SparkSession, data_dir: str,
 
 
 def posts_table(spark: SparkSession, data_dir: str, ws: Workspace) -> str:
-    """Write the current posts (one row per id) as a table partitioned by id range."""
+    """The current posts (one row per id) as a table partitioned by id range, written if absent."""
     from mentionflow.sources.tables import read_tweets
 
     name = ws.name("posts")
+    if ws.exists("posts"):
+        return name
     best = ingest.best_per_id(read_tweets(spark, data_dir))
     ingest.create_partitioned(best.withColumn("id_block", ingest.id_block("id")), name, "id_block")
     return name

@@ -115,6 +115,8 @@ class Changelog:
         if rows is None:
             return None
         top = rows.agg(F.max("batch_id")).first()[0]
+        if committed(self.spark, f"{self.snapshot_root}/upto={top}"):
+            return top
         latest = self._latest(rows.where(F.col("batch_id") <= F.lit(top)))
         latest.write.parquet(f"{self.snapshot_root}/upto={top}")
         return top

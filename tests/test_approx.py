@@ -76,16 +76,16 @@ def test_triangle_estimate(spark, tables):
     exact = triangles.triangle_count(edges).first()[0]
     est = triangles.approx_triangle_count(edges).first()[0]
     assert abs(est - exact) <= 0.1 * exact
-    sampled = triangles.approx_triangle_count(edges, max_wedges=200_000, seed=3).first()[0]
-    assert abs(sampled - exact) <= 0.1 * exact
+    for seed in (1, 2):
+        assert abs(triangles.approx_triangle_count(edges, seed=seed).first()[0] - exact) <= 0.1 * exact
     acyclic = spark.createDataFrame([("a", "b"), ("b", "c"), ("a", "c")], "src string, dst string")
-    assert triangles.approx_triangle_count(acyclic, max_wedges=1).first()[0] == 0
+    assert triangles.approx_triangle_count(acyclic).first()[0] == 0
 
 
-def test_pruned_ranks(tables):
+def test_chained_ranks(tables):
     _, edges = tables
     exact = ranking.pagerank(edges)
-    approx = ranking.pagerank(edges, prune_below=1e-6)
+    approx = ranking.pagerank(edges, save_every=5)
     top = ranking.top_ranked(approx, 100, with_rank=True).collect()
     exact_map = as_dict(exact)
     for r in top:
