@@ -39,13 +39,14 @@ from pyspark.sql import types as T
 
 from mentionflow.plans.adjacency import (
     DEFAULT_SPLIT_ROWS,
+    ROWS_PER_BUCKET,
     buckets_for,
     num_buckets,
     replicate,
     salt_of,
     write_bucketed,
 )
-from mentionflow.plans.workspace import Workspace, committed, list_names, new_token
+from mentionflow.plans.workspace import Workspace, committed, list_names, new_token, remove
 from mentionflow.sources.catalog import save_table, update_from
 
 # A fixed start rank of 1/779443 (a vertex count of 779443), for ranks that
@@ -158,14 +159,14 @@ class RankJob:
     ``rank_setup/setup=<setup>`` (vertex count, start rank, bucket count,
     written last during setup).  A round or setup counts only once its write
     committed (the job commit leaves ``_SUCCESS``); an interrupted write is
-    ignored and redone under a new attempt name, so nothing is deleted.
+    ignored and redone under a new attempt name.
     """
 
     STATE_SCHEMA = "node string, buckets int, rank double"
 
     def __init__(self, edges: DataFrame, workspace: Workspace | None = None,
                  iterations: int = 20, initial_rank: float | None = None,
-                 split_rows: int = DEFAULT_SPLIT_ROWS, n_buckets: int | None = None,
+                 split_rows: int = DEFAULT_SPLIT_ROWS, rows_per_bucket: int = ROWS_PER_BUCKET,
                  save_every: int = 1):
         self.edges = edges
         self.spark: SparkSession = edges.sparkSession
@@ -173,20 +174,24 @@ class RankJob:
         self.iterations = int(iterations)
         self.initial_rank = initial_rank
         self.split_rows = int(split_rows)
-        self.n_buckets = num_buckets(self.spark, n_buckets)
+        self.rows_per_bucket = int(rows_per_bucket)
         self.save_every = max(1, int(save_every))
         self._setup: dict | None = None
         self._done: dict[int, str] = {}
         self._fingerprint: str | None = None
+        self._edge_table: str | None = None
+        #: Folders of rounds, and the edge table, that this object wrote itself.
+        self._own_rounds: dict[int, str] = {}
+        self._own_edges: str | None = None
 
     # -- stored state -------------------------------------------------------
-    def _load_progress(self) -> bool:
-        """Find the saved setup and every committed round; False if none."""
+    def _load_progress(self) -> None:
+        """Find the saved setup and every committed round."""
         setups = [n.split("=", 1)[1] for n in list_names(self.spark, self.ws.path("rank_setup"))
                   if n.startswith("setup=")
                   and committed(self.spark, self.ws.path("rank_setup", n))]
         if not setups:
-            return False
+            return
         info = self.spark.read.parquet(self.ws.path("rank_setup", f"setup={setups[0]}")).first()
         if info["input"] != self.fingerprint():
             raise ValueError(f"{self.ws.location} holds the ranks of other edges or of another start rank")
@@ -201,7 +206,6 @@ class RankJob:
                 if adir.startswith("attempt=") and committed(
                         self.spark, self.ws.path(*base, rdir, adir)):
                     self._done.setdefault(rnd, adir.split("=", 1)[1])
-        return 0 in self._done
 
     def fingerprint(self) -> str:
         """Number and hash of the edge rows, whatever their order, and the start rank asked for."""
@@ -232,11 +236,15 @@ class RankJob:
     def vertices(self) -> DataFrame:
         return self.spark.read.parquet(self.ws.path(f"rank_vertices_{self._setup['setup']}"))
 
-    def _adjacency_table(self) -> str:
-        return f"rank_adjacency_{self._setup['setup']}"
-
     def adjacency(self) -> DataFrame:
-        table = self._adjacency_table()
+        """The bucketed edges; written anew if an earlier run dropped them."""
+        if self._edge_table is None:
+            table = f"rank_adjacency_{self._setup['setup']}"
+            if committed(self.spark, self.ws.path(table)):
+                self._edge_table = table
+            else:
+                self._write_adjacency(f"{table}_{new_token()}")
+        table = self._edge_table
         if not self.ws.exists(table):
             # a restarted application: register the saved bucketed files again
             self.spark.sql(
@@ -255,15 +263,27 @@ class RankJob:
             .alias("out_weight"),
             buckets_for(F.col("d") + 1, self.split_rows).alias("buckets"))
         counted = Observation(f"vertices_{setup}")
-        stats.observe(counted, F.count(F.lit(1)).alias("n")).write.parquet(vpath)
+        stats.observe(counted, F.count(F.lit(1)).alias("n"),
+                      F.coalesce(F.sum("d"), F.lit(0)).alias("rows")).write.parquet(vpath)
         vertices = self.spark.read.parquet(vpath)
         n = counted.get["n"]
         if n == 0:
             return False
         start = float(self.initial_rank) if self.initial_rank is not None else 1.0 / n
         self._setup = {"setup": setup, "n_vertices": n, "start_rank": start,
-                       "n_buckets": self.n_buckets}
+                       "n_buckets": num_buckets(self.spark, counted.get["rows"], self.rows_per_bucket)}
+        self._write_adjacency(f"rank_adjacency_{setup}")
+
+        attempt = new_token()
+        self._own_rounds[0] = self._state_path(0, attempt)
+        vertices.where(F.col("node").isNotNull()).select(
+            "node", "buckets", F.lit(start).alias("rank")).write.parquet(self._own_rounds[0])
+        self._done[0] = attempt
+        self._save_setup()
+        return True
 
+    def _write_adjacency(self, table: str) -> None:
+        vertices = self.vertices()
         pairs = (self.edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
                  .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c")))
         vs = vertices.select(F.col("node").alias("__s"), F.col("d").alias("__d"),
@@ -278,15 +298,8 @@ class RankJob:
             F.col("node").alias("src"), salt_of("node", "buckets").alias("salt"),
             F.col("node").alias("dst"), F.col("buckets").alias("dst_buckets"),
             F.lit(1.0).alias("w"))
-        write_bucketed(passing.unionByName(keeping), self.ws.name(self._adjacency_table()),
-                       self.n_buckets)
-
-        attempt = new_token()
-        vertices.where(F.col("node").isNotNull()).select(
-            "node", "buckets", F.lit(start).alias("rank")).write.parquet(self._state_path(0, attempt))
-        self._done[0] = attempt
-        self._save_setup()
-        return True
+        write_bucketed(passing.unionByName(keeping), self.ws.name(table), self._setup["n_buckets"])
+        self._edge_table = self._own_edges = table
 
     # -- rounds -------------------------------------------------------------
     def _advance(self, prev: DataFrame) -> DataFrame:
@@ -295,8 +308,7 @@ class RankJob:
         rep = replicate(prev).select(F.col("node").alias("__n"), F.col("salt").alias("__salt"),
                                      F.col("rank").alias("__r"))
         adj = self.adjacency()
-        joined = adj.join(rep.hint("shuffle_hash"),
-                          (adj["src"] == rep["__n"]) & (adj["salt"] == rep["__salt"]))
+        joined = adj.join(rep, (adj["src"] == rep["__n"]) & (adj["salt"] == rep["__salt"]))
         return (joined.groupBy(F.col("dst").alias("node"), F.col("dst_buckets").alias("buckets"))
                 .agg(F.sum(F.col("w") * F.col("__r")).alias("rank")))
 
@@ -307,20 +319,40 @@ class RankJob:
             new = self._advance(new)
         last = rnd + rounds - 1
         attempt = new_token()
-        new.write.parquet(self._state_path(last, attempt))
+        self._own_rounds[last] = self._state_path(last, attempt)
+        new.write.parquet(self._own_rounds[last])
         self._done[last] = attempt
 
     def run(self) -> DataFrame:
         """Run (or finish) all rounds and return ``node, rank`` for every vertex."""
-        if not self._load_progress() and not self._build():
-            return self.spark.createDataFrame([], RANKS_SCHEMA)
-        last = max(self._done)
+        self._load_progress()
+        last = max((k for k in self._done if k <= self.iterations), default=None)
+        if last is None:
+            self._done.clear()
+            if not self._build():
+                return self.spark.createDataFrame([], RANKS_SCHEMA)
+            last = 0
         while last < self.iterations:
             rounds = min(self.save_every, self.iterations - last)
             self._step(last + 1, rounds)
             last += rounds
         return self.ranks(self.iterations)
 
+    def drop_scratch(self) -> None:
+        """Drop the edge copy and the rounds before the last, once all rounds are done.
+
+        Only what this object wrote goes; rounds saved by a run that was
+        stopped stay.  :meth:`trace` needs the rounds, so call it first.
+        """
+        if self.iterations not in self._done:
+            return
+        for rnd in [k for k in self._own_rounds if k < self.iterations]:
+            remove(self.spark, self._own_rounds.pop(rnd))
+            del self._done[rnd]
+        if self._own_edges:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.ws.name(self._own_edges)}")
+            self._edge_table = self._own_edges = None
+
     def ranks(self, rnd: int) -> DataFrame:
         """``node, rank`` of every vertex after round ``rnd``."""
         final = self.state(rnd).select(F.col("node").alias("__n"), F.col("rank").alias("__r"))
@@ -363,9 +395,15 @@ class RankJob:
 def pagerank(edges: DataFrame, iterations: int = 20, initial_rank: float | None = None,
              workspace: Workspace | None = None, split_rows: int = DEFAULT_SPLIT_ROWS,
              save_every: int = 1) -> DataFrame:
-    """``node, rank`` of every vertex after ``iterations`` rounds."""
-    return RankJob(edges, workspace, iterations, initial_rank, split_rows,
-                   save_every=save_every).run()
+    """``node, rank`` of every vertex after ``iterations`` rounds.
+
+    Stopped and called again with the same ``workspace``, it goes on after the
+    last saved round.  Scratch tables are dropped once all rounds are done.
+    """
+    job = RankJob(edges, workspace, iterations, initial_rank, split_rows, save_every=save_every)
+    ranks = job.run()
+    job.drop_scratch()
+    return ranks
 
 
 def leakage_audit(ranks: DataFrame) -> DataFrame:

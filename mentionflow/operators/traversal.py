@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from mentionflow.plans.adjacency import (
     DEFAULT_SPLIT_ROWS,
+    ROWS_PER_BUCKET,
     buckets_for,
     num_buckets,
     replicate,
@@ -49,7 +50,7 @@ class HopSearch:
     """Level-synchronous search over a bucketed copy of the distinct edges."""
 
     def __init__(self, edges: DataFrame, workspace: Workspace | None = None,
-                 split_rows: int = DEFAULT_SPLIT_ROWS, n_buckets: int | None = None):
+                 split_rows: int = DEFAULT_SPLIT_ROWS, rows_per_bucket: int = ROWS_PER_BUCKET):
         self.spark: SparkSession = edges.sparkSession
         self.ws = workspace or Workspace.fresh(self.spark, "hops")
         token = new_token()
@@ -57,8 +58,10 @@ class HopSearch:
                  .select("src", "dst").distinct())
         fan = pairs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("n"))
         self.vertex_table = self.ws.name(f"hop_vertices_{token}")
-        fan.select("node", buckets_for(F.col("n"), split_rows).alias("buckets")).write.saveAsTable(
-            self.vertex_table)
+        counted = Observation(f"hop_edges_{token}")
+        (fan.observe(counted, F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+         .select("node", buckets_for(F.col("n"), split_rows).alias("buckets"))
+         .write.saveAsTable(self.vertex_table))
         v = self.spark.table(self.vertex_table)
         vs = v.select(F.col("node").alias("__s"), F.col("buckets").alias("__b"))
         vd = v.select(F.col("node").alias("__t"), F.col("buckets").alias("__db"))
@@ -66,7 +69,7 @@ class HopSearch:
                .join(vd, pairs["dst"] == vd["__t"], "left")
                .select("src", salt_of("dst", "__b").alias("salt"), "dst",
                        F.coalesce("__db", F.lit(1)).alias("dst_buckets")))
-        self.n_buckets = num_buckets(self.spark, n_buckets)
+        self.n_buckets = num_buckets(self.spark, counted.get["n"], rows_per_bucket)
         self.adjacency = write_bucketed(adj, self.ws.name(f"hop_adjacency_{token}"),
                                         self.n_buckets)
 
@@ -78,6 +81,24 @@ class HopSearch:
             "origin", "node", F.coalesce("buckets", F.lit(1)).alias("buckets"),
             F.lit(0).cast("long").alias("distance"))
 
+    def next_level(self, distances: DataFrame, level: int) -> DataFrame:
+        """Rows of the vertices first reached from those at distance ``level`` (lazy).
+
+        A vertex reached over many edges is combined within each task first,
+        so a heavily mentioned handle costs the shuffle one row per task.
+        """
+        frontier = distances.where(F.col("distance") == F.lit(level)).select("origin", "node", "buckets")
+        rep = replicate(frontier).select(F.col("origin").alias("__o"), F.col("node").alias("__n"),
+                                         F.col("salt").alias("__salt"))
+        adj = self.adjacency
+        step = adj.join(rep, (adj["src"] == rep["__n"]) & (adj["salt"] == rep["__salt"]))
+        reached = (step.groupBy(F.col("__o").alias("origin"), F.col("dst").alias("node"))
+                   .agg(F.max("dst_buckets").alias("buckets")))
+        visited = distances.select(F.col("origin").alias("__vo"), F.col("node").alias("__vn"))
+        fresh = reached.join(visited, (reached["origin"] == visited["__vo"])
+                             & (reached["node"] == visited["__vn"]), "left_anti")
+        return fresh.select("origin", "node", "buckets", F.lit(level + 1).cast("long").alias("distance"))
+
     def run(self, sources: DataFrame, n_iter: int | None = None,
             table: str | None = None) -> DataFrame:
         """Distances from ``sources`` (columns ``origin, node``).
@@ -94,25 +115,9 @@ class HopSearch:
          .bucketBy(self.n_buckets, "origin", "node").saveAsTable(name))
         level = 0
         while n_iter is None or level < n_iter:
-            dist = self.spark.table(name)
-            frontier = dist.where(F.col("distance") == F.lit(level)).select("origin", "node", "buckets")
-            rep = replicate(frontier).select(F.col("origin").alias("__o"), F.col("node").alias("__n"),
-                                             F.col("salt").alias("__salt"))
-            adj = self.adjacency
-            step = adj.join(rep.hint("shuffle_hash"),
-                            (adj["src"] == rep["__n"]) & (adj["salt"] == rep["__salt"]))
-            reached = (step.select(F.col("__o").alias("origin"), F.col("dst").alias("node"),
-                                   "dst_buckets")
-                       .repartition(self.n_buckets, "origin", "node")
-                       .groupBy("origin", "node").agg(F.first("dst_buckets").alias("buckets")))
-            visited = dist.select(F.col("origin").alias("__vo"), F.col("node").alias("__vn"))
-            fresh = reached.join(visited.hint("shuffle_hash"),
-                                 (reached["origin"] == visited["__vo"])
-                                 & (reached["node"] == visited["__vn"]), "left_anti")
             # the number of new vertices is observed while the rows are written
             seen = Observation(f"level_{level + 1}")
-            (fresh.select("origin", "node", "buckets",
-                          F.lit(level + 1).cast("long").alias("distance"))
+            (self.next_level(self.spark.table(name), level)
              .observe(seen, F.count(F.lit(1)).alias("n")).write.insertInto(name))
             level += 1
             if seen.get["n"] == 0:
@@ -145,19 +150,25 @@ def hop_histogram(distances: DataFrame) -> DataFrame:
     return distances.groupBy("distance").agg(F.count(F.lit(1)).alias("n_nodes"))
 
 
-def reach_counts(edges: DataFrame, handles: DataFrame, n_iter: int = 2,
-                 workspace: Workspace | None = None,
-                 split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+def reach_counts(edges: DataFrame, handles: DataFrame, n_iter: int = 2) -> DataFrame:
     """Per handle: vertices reachable in 1..``n_iter`` hops, and in exactly one.
 
-    All handles are searched together, one search per handle; a handle absent
-    from the edges gets zeros.
+    Meant for few hops from few handles: each hop is a plain join with the
+    edges as they are, without the copy that a :class:`HopSearch` makes.  A
+    handle absent from the edges gets zeros.
     """
-    search = HopSearch(edges, workspace, split_rows)
     h = handles.select(F.col(handles.columns[0]).alias("node")).where(
         F.col("node").isNotNull()).distinct()
-    found = search.run(h.select(F.col("node").alias("origin"), "node"), n_iter)
-    counts = found.where(F.col("distance") > 0).groupBy("origin").agg(
+    e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
+    ends = h.select(F.col("node").alias("origin"), F.col("node").alias("end"))
+    found = None
+    for hop in range(1, n_iter + 1):
+        ends = (ends.join(e, ends["end"] == e["src"]).where(F.col("dst") != F.col("origin"))
+                .select("origin", F.col("dst").alias("end")).distinct())
+        level = ends.withColumn("distance", F.lit(hop))
+        found = level if found is None else found.unionByName(level)
+    nearest = found.groupBy("origin", "end").agg(F.min("distance").alias("distance"))
+    counts = nearest.groupBy("origin").agg(
         F.count(F.lit(1)).alias("n_reached"),
         F.count_if(F.col("distance") == 1).alias("n_hop1"))
     out = h.join(counts, h["node"] == counts["origin"], "left")

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_SPLIT_ROWS = 1 << 20
+#: Edges that one bucket holds on average, a few hundred MB in memory.
+ROWS_PER_BUCKET = 1 << 22
 
 
 def salt_of(dst: str | Column, buckets: str | Column) -> Column:
@@ -38,10 +40,15 @@ def replicate(state: DataFrame, node: str = "node", buckets: str = "buckets") ->
     return state.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col(buckets) - 1)))
 
 
-def num_buckets(spark: SparkSession, requested: int | None = None) -> int:
-    if requested:
-        return int(requested)
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def num_buckets(spark: SparkSession, rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets for a table of ``rows`` edges, about ``rows_per_bucket`` in each.
+
+    Never fewer than the session's shuffle partitions, since Spark shuffles a
+    table with fewer anew, and never more than it allows a table to have.
+    """
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(least, -(-rows // rows_per_bucket)), most)
 
 
 def write_bucketed(df: DataFrame, name: str, n_buckets: int) -> DataFrame:

@@ -97,9 +97,10 @@ def tweets_popular_mention_probability(spark: SparkSession, data_dir: str) -> Da
                                                   saved_edges(spark, data_dir))
 
 
-def tweets_pagerank_top100(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace.fresh(spark, "mention_ranks")
-    edges = saved_edges(spark, data_dir, ws)
+def tweets_pagerank_top100(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """As the ranks of the delivered edges; a stopped run goes on when given its ``workspace`` again."""
+    ws = workspace or Workspace.fresh(spark, "mention_ranks")
+    edges = ws.keep("mention_edges", edge_ops.mention_edges(read_tweets(spark, data_dir)))
     return ranking.top_ranked(ranking.pagerank(edges, workspace=ws), 100)
 
 

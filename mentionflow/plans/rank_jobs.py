@@ -93,8 +93,9 @@ def pagerank_all_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.pagerank(read_edges(spark, data_dir))
 
 
-def pagerank_top100(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.top_ranked(ranking.pagerank(read_edges(spark, data_dir)), 100)
+def pagerank_top100(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """The hundred highest-ranked handles; a stopped run goes on when given its ``workspace`` again."""
+    return ranking.top_ranked(ranking.pagerank(read_edges(spark, data_dir), workspace=workspace), 100)
 
 
 def top_ranked_with_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,16 @@ class Workspace:
         except AnalysisException:
             return None
 
+    def keep(self, label: str, df: DataFrame) -> DataFrame:
+        """``df`` as saved under ``label``: written by the first call, only read
+        back by later ones, also after a restart.  An unfinished write is ignored."""
+        done = [n for n in list_names(self.spark, self.path(label))
+                if committed(self.spark, self.path(label, n))]
+        name = min(done) if done else f"attempt-{new_token()}"
+        if not done:
+            df.write.parquet(self.path(label, name))
+        return self.spark.read.parquet(self.path(label, name))
+
     def __repr__(self) -> str:
         return f"Workspace({self.location!r})"
 
@@ -113,6 +123,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete folder ``path``, which the caller must have written itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to folder ``path`` finished: its job commit
     leaves a ``_SUCCESS`` marker, which a failed or interrupted write never

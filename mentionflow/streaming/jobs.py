@@ -121,11 +121,28 @@ def user_avg_likes_stream(spark: SparkSession, data_dir: str, ws: Workspace,
 
 def tweet_dedup_stream(spark: SparkSession, data_dir: str, ws: Workspace,
                        max_files_per_trigger: int | None = None, folder: bool = False) -> DataFrame:
+    """Keep the best row of each post id in a table that every micro-batch updates.
+
+    The stream's state holds the best row per id and emits the ids whose best
+    row changed; merging those is idempotent, so a replayed batch changes nothing.
+    """
     posts = stream_table(spark, data_dir, "tweets", max_files_per_trigger, folder)
-    best = ingest.best_per_id(posts)
-    log = Changelog(spark, ws.path("posts_log"), ["id"])
-    run_to_end(log.start(best, ws.path("_checkpoints", "tweet_dedup")))
-    return log.current()
+    best = ingest.best_per_id(posts).withColumn("id_block", ingest.id_block("id"))
+    table = ws.name("kept_posts")
+    if not ws.exists("kept_posts"):
+        ingest.create_partitioned(spark.createDataFrame([], best.schema), table, "id_block")
+    run_to_end(merge_batches(best, table, ws, "tweet_dedup"))
+    return spark.table(table).drop("id_block")
+
+
+def merge_batches(rows: DataFrame, table: str, ws: Workspace, label: str):
+    """Start merging each micro-batch of ``rows`` into ``table`` by post id."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        ingest.merge_by_key(batch.sparkSession, table, batch, workspace=ws)
+
+    return (rows.writeStream.outputMode("update")
+            .option("checkpointLocation", ws.path("_checkpoints", label))
+            .foreachBatch(merge).trigger(availableNow=True).start())
 
 
 def recapture_upsert_stream(spark: SparkSession, data_dir: str, ws: Workspace,
@@ -140,16 +157,8 @@ def recapture_upsert_stream(spark: SparkSession, data_dir: str, ws: Workspace,
     """
     table = posts_table(spark, data_dir, ws)
     captures = stream_table(spark, data_dir, "tweet_recaptures", max_files_per_trigger, folder)
-    latest = ingest.latest_per_id(captures)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.drop("captured_at").withColumn("id_block", ingest.id_block("id"))
-        ingest.merge_by_key(spark, table, rows, workspace=ws)
-
-    query = (latest.writeStream.outputMode("update")
-             .option("checkpointLocation", ws.path("_checkpoints", "recapture_upsert"))
-             .foreachBatch(merge).trigger(availableNow=True).start())
-    run_to_end(query)
+    latest = ingest.latest_per_id(captures).drop("captured_at").withColumn("id_block", ingest.id_block("id"))
+    run_to_end(merge_batches(latest, table, ws, "recapture_upsert"))
     return spark.table(table).select("id", "twitter_username", "create_time", "like_num", "text")
 
 

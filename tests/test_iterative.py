@@ -7,9 +7,10 @@ import os
 import pytest
 
 from mentionflow.operators import ranking, traversal
-from mentionflow.plans.workspace import Workspace
-from mentionflow.sources.tables import read_edges, read_watch_handles
-from tests.helpers import as_dict
+from mentionflow.plans import extracted_jobs, rank_jobs
+from mentionflow.plans.workspace import Workspace, committed, list_names
+from mentionflow.sources.tables import read_edges
+from tests.helpers import as_dict, edges_df
 
 
 @pytest.fixture(scope="module")
@@ -48,10 +49,42 @@ def test_salted_hops_same_distances(spark, data_root, edges):
     plain = as_dict(traversal.bfs(edges, "streamhub_live", 5), value="distance")
     salted = as_dict(traversal.bfs(edges, "streamhub_live", 5, split_rows=2), value="distance")
     assert plain == salted
-    handles = read_watch_handles(spark, os.path.join(data_root, "sf0.001"))
-    a = traversal.reach_counts(edges, handles, 2).collect()
-    b = traversal.reach_counts(edges, handles, 2, split_rows=2).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_reach_counts(spark):
+    edges = edges_df(spark, [("a", "b"), ("a", "b"), ("b", "a"), ("b", "c"), ("c", "d"), ("a", "a"),
+                             ("a", None), (None, "b"), ("B", "c")])
+    handles = spark.createDataFrame([("a",), ("a",), ("d",), ("B",), ("none",), (None,)], "h string")
+    got = sorted(map(tuple, traversal.reach_counts(edges, handles, 2).collect()))
+    assert got == [("B", 2, 1), ("a", 2, 1), ("d", 0, 0), ("none", 0, 0)]
+
+
+def test_finished_ranks_leave_no_scratch(spark, edges, exact_ranks):
+    ws = Workspace.fresh(spark, "scratch_test")
+    ranking.RankJob(edges, ws, iterations=3).run()  # stopped after three rounds
+    _close(as_dict(ranking.pagerank(edges, workspace=ws)), exact_ranks)
+    setup, = list_names(spark, ws.path("rank_state"))
+    kept = {r for r in list_names(spark, ws.path("rank_state", setup))
+            if any(committed(spark, ws.path("rank_state", setup, r, a))
+                   for a in list_names(spark, ws.path("rank_state", setup, r)))}
+    assert kept == {"round=0", "round=1", "round=2", "round=3", "round=20"}  # only its own rounds went
+    fresh = Workspace.fresh(spark, "scratch_test")
+    ranking.pagerank(edges, workspace=fresh, iterations=4)
+    assert not [t for t in spark.catalog.listTables(fresh.database) if "adjacency" in t.name]
+    # more rounds than before: the edge copy is written anew
+    _close(as_dict(ranking.pagerank(edges, workspace=fresh)), exact_ranks)
+
+
+def test_top_ranks_go_on_after_a_stop(spark, data_root, edges):
+    folder = os.path.join(data_root, "sf0.001")
+    want = rank_jobs.pagerank_top100(spark, folder).collect()
+    ws = Workspace.fresh(spark, "top_test")
+    ranking.RankJob(edges, ws, iterations=5).run()
+    assert rank_jobs.pagerank_top100(spark, folder, ws).collect() == want
+    assert rank_jobs.pagerank_top100(spark, folder, ws).collect() == want
+    posts = Workspace.fresh(spark, "top_posts_test")
+    first = extracted_jobs.tweets_pagerank_top100(spark, folder, posts).collect()
+    assert extracted_jobs.tweets_pagerank_top100(spark, folder, posts).collect() == first
 
 
 def test_shuffle_partitions_do_not_change_ranks(spark, edges, exact_ranks):

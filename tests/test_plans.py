@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from mentionflow.operators import ranking, search
+from mentionflow.operators import ranking, search, traversal
 from mentionflow.plans import adjacency, graph_jobs, popularity_jobs, post_jobs
 from mentionflow.sources.tables import read_edges, read_tweets
 
@@ -21,6 +21,17 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
+@contextlib.contextmanager
+def large_tables(spark):
+    """Plans as for tables that are too large to broadcast."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_search_pushes_filters_and_prunes_columns(spark, data_root):
     text = plan_text(search.keyword_search(read_tweets(spark, os.path.join(data_root, "sf0.001"))))
     assert "StringContains(text,going live)" in text
@@ -32,16 +43,23 @@ def test_rank_round_reads_edges_without_shuffle(spark, data_root):
     edges = read_edges(spark, os.path.join(data_root, "sf0.001"))
     job = ranking.RankJob(edges, iterations=1)
     job.run()
-    rep = adjacency.replicate(job.state(1)).select(
-        F.col("node").alias("__n"), F.col("salt").alias("__salt"), F.col("rank").alias("__r"))
-    adj = job.adjacency()
-    joined = adj.join(rep.hint("shuffle_hash"),
-                      (adj["src"] == rep["__n"]) & (adj["salt"] == rep["__salt"]))
-    text = plan_text(joined)
-    assert "Bucketed: true" in text
-    # one exchange only: the replicated rank rows; the edge table is read in place
-    assert text.count("Exchange hashpartitioning") == 1
-    assert "hashpartitioning(__n" in text
+    with large_tables(spark):
+        text = plan_text(job._advance(job.state(1)))
+    assert "Bucketed: true" in text and "SortMergeJoin" in text
+    # the replicated rank rows and the combined contributions move; the edges stay in place
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "hashpartitioning(__n" in text and "hashpartitioning(src" not in text
+
+
+def test_buckets_follow_the_edges(spark):
+    edges = spark.range(400).selectExpr("cast(id as string) as src", "cast(id % 7 as string) as dst")
+    job = ranking.RankJob(edges, iterations=1, rows_per_bucket=20)
+    job.run()
+    assert job._setup["n_buckets"] == 20
+    assert traversal.HopSearch(edges, rows_per_bucket=10).n_buckets == 40
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert adjacency.num_buckets(spark, 5) == least
+    assert adjacency.num_buckets(spark, 10 ** 15) == 100_000
 
 
 @pytest.mark.parametrize("job", [
@@ -60,21 +78,21 @@ def test_aggregations_combine_before_shuffle(spark, data_root):
     assert "partial_count" in text
 
 
-def test_visited_check_reads_distances_in_place(spark, data_root):
-    from mentionflow.operators import traversal
-
+def test_search_step_combines_first_and_leaves_tables_in_place(spark, data_root):
     edges = read_edges(spark, os.path.join(data_root, "sf0.001"))
     search = traversal.HopSearch(edges)
     table = search.ws.name("distances_plan")
     start = spark.range(1).select(F.lit("").alias("origin"), F.lit("streamhub_live").alias("node"))
     search.run(start, 1, table=table)
-    dist = spark.table(table)
-    reached = dist.select("origin", "node").repartition(search.n_buckets, "origin", "node")
-    visited = dist.select(F.col("origin").alias("__vo"), F.col("node").alias("__vn"))
-    anti = reached.join(visited.hint("shuffle_hash"),
-                        (reached["origin"] == visited["__vo"]) & (reached["node"] == visited["__vn"]),
-                        "left_anti")
-    text = plan_text(anti)
-    assert "Bucketed: true" in text and "LeftAnti" in text
-    # the vertices reached before are never shuffled
-    assert "hashpartitioning(__vo" not in text
+    with large_tables(spark):
+        text = plan_text(search.next_level(spark.table(table), 1))
+    assert "LeftAnti" in text and "SortMergeJoin" in text and "partial_max" in text
+    # neither the edges nor the vertices reached before are shuffled
+    assert "hashpartitioning(__vo" not in text and "hashpartitioning(src" not in text
+
+
+def test_few_hops_need_no_copy_of_the_edges(spark, data_root):
+    from mentionflow.plans import hop_jobs
+
+    text = plan_text(hop_jobs.watch_reach_counts(spark, os.path.join(data_root, "sf0.001")))
+    assert "graph_edges.parquet" in text and "Bucketed: true" not in text

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mentionflow.operators import degrees, edges as edge_ops, engagement, ingest, search
+from mentionflow.plans import ingest_jobs
 from mentionflow.plans.workspace import Workspace
 from mentionflow.sources.tables import read_edges, read_tweets
 from mentionflow.streaming import jobs
@@ -70,6 +71,30 @@ def test_restart_resumes(spark, data_root):
     assert rows(again) == rows(search.keyword_search(tweets))
 
 
+def test_merging_streams_go_on_after_a_stop(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    live = tempfile.mkdtemp(prefix="merge-")
+    tables = {n: spark.read.parquet(os.path.join(src, f"{n}.parquet")) for n in ("tweets", "tweet_recaptures")}
+    tweets = tables["tweets"].randomSplit([1.0, 1.0], seed=3)
+    captures = tables["tweet_recaptures"].randomSplit([1.0, 1.0], seed=3)
+    ws = Workspace.fresh(spark, "dedup_restart")
+    tweets[0].write.parquet(os.path.join(live, "tweets.parquet"))
+    jobs.tweet_dedup_stream(spark, live, ws, folder=True)
+    tweets[1].write.mode("append").parquet(os.path.join(live, "tweets.parquet"))
+    for _ in range(2):  # the last start finds nothing new
+        kept = jobs.tweet_dedup_stream(spark, live, ws, folder=True)
+    assert same_rows(kept.collect(), ingest.best_per_id(tables["tweets"]).collect())
+
+    ws = Workspace.fresh(spark, "recapture_restart")
+    captures[0].write.parquet(os.path.join(live, "tweet_recaptures.parquet"))
+    jobs.recapture_upsert_stream(spark, live, ws, folder=True)
+    captures[1].write.mode("append").parquet(os.path.join(live, "tweet_recaptures.parquet"))
+    for _ in range(2):
+        merged = jobs.recapture_upsert_stream(spark, live, ws, folder=True)
+    assert same_rows(merged.collect(), ingest_jobs.tweets_upsert_recaptures(spark, src).collect())
+    assert not [t for t in spark.catalog.listTables(ws.database) if "stage" in t.name]
+
+
 def test_changelog_compaction(spark):
     from mentionflow.streaming.sinks import Changelog
 
