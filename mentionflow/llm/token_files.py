@@ -15,6 +15,7 @@ file system known to Arrow; on mounted ones the files are memory-mapped.
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
@@ -30,7 +31,13 @@ from tokenizers import Tokenizer
 from mentionflow.llm.stretches import StretchMemo
 from mentionflow.llm.texts import slices
 
-_JOINED = 256
+#: Stretches that are encoded as one text, and such texts that are encoded at
+#: once: the library needs some 100 bytes per token until their ids are copied.
+_JOINED, _AT_ONCE = 256, 64
+#: Bytes of text that are encoded at once; their words take ten times as many.
+_TEXT_BYTES = 1 << 20
+#: Bytes of ids that are handed on at once when files are read.
+_READ_BYTES = 8 << 20
 
 
 class TokenizerCodec:
@@ -48,6 +55,8 @@ class TokenizerCodec:
 
     def _prepare(self) -> StretchMemo:
         if self.memo is None:
+            # tasks already use all cores; threads of the library's own would only cost memory
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self.tokenizer = Tokenizer.from_str(self.definition)
             self.tokenizer.encode_special_tokens = True
             vocabulary = self.tokenizer.get_vocab()  # one character stands for one byte
@@ -57,8 +66,8 @@ class TokenizerCodec:
         return self.memo
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.int32) for x in found]
+        return [np.array(x.ids, np.int32) for i in range(0, len(texts), _AT_ONCE)
+                for x in self.tokenizer.encode_batch_fast(texts[i:i + _AT_ONCE], add_special_tokens=False)]
 
     def _learn(self, stretches: list[str], joined: bool) -> list[bytes]:
         if not joined:
@@ -102,7 +111,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         system.create_dir(at.rpartition("/")[0])
         with system.open_output_stream(f"{at}.tokens") as out:
             for batch in batches:
-                for a, b in slices(batch.column(1)):
+                for a, b in slices(batch.column(1), _TEXT_BYTES):
                     found = here.encode(batch.column(1).slice(a, b - a).to_pylist())
                     counts = [len(x) // 4 + 1 for x in found]
                     end = np.int32(end_id).tobytes()
@@ -145,17 +154,20 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         opened: tuple[str, np.ndarray, np.ndarray] = ("", np.empty(0), np.empty(0))
         for batch in batches:
             column = [batch.column(i).to_pylist() for i in range(1, 5)]
-            start, ids = [], []
-            for file, row, base, form in zip(*column):
+            start, ids, held, first = [], [], 0, 0
+            for at, (file, row, base, form) in enumerate(zip(*column), 1):
                 if file != opened[0]:
                     opened = (file, mapped(f"{folder}/{file}.tokens", json.loads(form)["ids"]),
                               mapped(f"{folder}/{file}.offsets", "<i8"))
                 a, b = opened[2][row:row + 2]
                 start.append(base + int(a))
                 ids.append(opened[1][a:b].astype("<u4").tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(start, pa.int64()),
-                 pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], schema.names)
+                held += len(ids[-1])
+                if held >= _READ_BYTES or at == len(batch):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(first, at - first), pa.array(start, pa.int64()),
+                         pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], schema.names)
+                    start, ids, held, first = [], [], 0, at
 
     return placed.mapInArrow(read, schema)
 
