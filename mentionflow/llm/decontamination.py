@@ -77,7 +77,8 @@ class ItemIndex:
         self.least, self.belongs = {}, {}
         for n, numbers in self.sizes.items():
             telling = min(int(self.tells(self.words[i]).sum()) for i in numbers)
-            self.least[n] = max(1, telling - 2 * int(self.max_edits * n))  # an edit can cost two
+            # an edit can cost two; an item may have no telling word at all
+            self.least[n] = max(0, telling - 2 * int(self.max_edits * n))
             self.belongs[n] = np.zeros(len(self.vocabulary) + 1, bool)
             self.belongs[n][np.concatenate([self.words[i] for i in numbers])] = True
         self.buckets: dict[int, list[tuple[int, int]]] = defaultdict(list)
