@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from mentionflow.llm import (byte_bpe, decontamination, language_id, near_duplicates, personal_data, quality_classifier,
+from mentionflow.llm import (bit_plane_clusters, byte_bpe, decontamination, language_id, near_duplicates, personal_data, quality_classifier,
                              quality_rules, secrets, suffix_tree, token_files)
 from mentionflow.plans.workspace import checkpoint_root, new_token
 
@@ -122,3 +122,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.scan(_table(spark, folder, "documents"))
     return found.select("doc_id", *[_count("known", kind) for kind in secrets.FORMS],
                         F.sha2(_listed(F.col("known")), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each embedding, how far it is from the centroid, and how tight the clusters are."""
+    members, centroids = bit_plane_clusters.cluster(_table(spark, folder, "embeddings"))
+    total = centroids.agg(F.sum("inertia").alias("inertia"))
+    named = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"),
+                             F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    # one row per centroid
+    return members.join(F.broadcast(named.crossJoin(total)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
