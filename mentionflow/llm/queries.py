@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from mentionflow.llm import (bit_plane_clusters, byte_bpe, decontamination, language_id, near_duplicates, personal_data, quality_classifier,
-                             quality_rules, secrets, suffix_tree, token_files)
+from mentionflow.llm import (bit_plane_clusters, byte_bpe, decontamination, infill, language_id, near_duplicates,
+                             personal_data, quality_classifier, quality_rules, secrets, suffix_tree, token_files)
 from mentionflow.plans.workspace import checkpoint_root, new_token
 
 
@@ -133,3 +133,11 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     # one row per centroid
     return members.join(F.broadcast(named.crossJoin(total)), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def infill_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document is cut for filling in its middle, and digests of the example and of the text restored from it."""
+    made = infill.rearrange(_table(spark, folder, "documents"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.restore("output", "form"), 256).alias("restored_sha256"))
