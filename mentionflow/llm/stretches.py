@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 import regex
 
 #: Remembered stretches in one Python worker, about 200 bytes each.
-MEMO_SIZE = 500_000
+MEMO_SIZE = 750_000
 
 _cut = regex.compile(r"(?= \S)", regex.V1).split
 
@@ -30,7 +30,9 @@ class StretchMemo:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         if len(self.words) + len(self.heads) > MEMO_SIZE:
-            self.words.clear()
+            # common words are in these texts too, and needn't be learnt again
+            used = {w for text in texts for w in text.split(" ")}
+            self.words = {w: ids for w in used if (ids := self.words.get(w)) is not None}
             self.heads = {"": b""}
         found, heads, missing = [], [], set()
         for text in texts:
