@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from mentionflow.llm import (bit_plane_clusters, byte_bpe, decontamination, infill, language_id, near_duplicates,
+from mentionflow.llm import (bit_plane_clusters, byte_bpe, curve_packing, decontamination, infill, language_id, near_duplicates,
                              personal_data, quality_classifier, quality_rules, secrets, suffix_tree, token_files)
 from mentionflow.plans.workspace import checkpoint_root, new_token
 
@@ -141,3 +141,9 @@ def infill_digests(spark: SparkSession, folder: str) -> DataFrame:
     return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
                        F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(infill.restore("output", "form"), 256).alias("restored_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of documents in sequences of 1024 tokens, neighbours of a space-filling curve together."""
+    pieces = curve_packing.pack(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
