@@ -22,7 +22,8 @@ KINDS = ("email", "ip", "card", "phone")
 _TAGS = ("plain", *KINDS)
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# a match can only begin with a run of digits, so it isn't sought again inside one
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,7 +78,7 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
         at = text.find("@", at + 1)
     if re.search("[0-9]", text):
         for m in _IP.finditer(text):
-            if all(int(p) <= 255 for p in m.group().split(".")):
+            if all(len(p) < 4 and int(p or 0) <= 255 for p in map(_without_zeros, m.group().split("."))):
                 spans.append((m.start(), 1, m.end()))
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 14:
@@ -90,6 +91,10 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def _without_zeros(digits: str) -> str:
+    return digits.lstrip("0")
+
+
 def passes_luhn(digits: Sequence[int]) -> bool:
     """Whether the last digit is the right check digit for the others."""
     doubled = [2 * d - 9 * (d > 4) for d in digits[-2::-2]]

@@ -26,11 +26,13 @@ _QUICK = {
 }
 _CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 WINDOW = 20
+#: Windows whose entropy is taken in one go: reaching a character takes longer the further in it stands.
+_STRETCH = 1000
 #: Bits per character from which a window counts as random.
 LIMITS = {"hexadecimal": 2.9, "mixed": 3.8}
 #: Strings that look random but are public: identifiers, placeholders, runs of the alphabet.
 ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"(?i).*(example|placeholder|your[_-]?key|x{6}|0{8}).*",
-           r"(?i).*(abcdefgh|01234567|12345678).*", r"(?i)[a-z]+([/_-][a-z]+)+")
+           r"(?i).*(abcdefgh|01234567|12345678).*")
 _SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
 
@@ -58,21 +60,31 @@ def find_all(text: Column, pattern: str, kind: str, rank: int, group: int = 0, l
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """Largest entropy, in bits per character, of any ``window`` neighbouring characters of ``value``."""
+    first = F.sequence(F.lit(1), F.greatest(F.length(value) - window + 1, F.lit(1)), F.lit(_STRETCH))
+    parts = F.transform(first, lambda at: F.transform(
+        F.split(F.substring(value, at, F.lit(_STRETCH + window - 1)), ""), lambda c: F.ascii(c)))
+    # each character with the one that leaves the window for it
+    pairs = F.transform(parts, lambda part: F.arrays_zip(part.alias("new"), F.slice(
+        F.concat(F.array_repeat(F.lit(-1), window), part), F.lit(1), F.size(part)).alias("old")))
+    return F.array_max(F.transform(pairs, lambda part: _largest_entropy(part, window)))
+
+
+def _largest_entropy(pairs: Column, window: int) -> Column:
     def term(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(F.greatest(n, F.lit(1)).cast("double"))).otherwise(0.0)
 
-    def step(a: Column, i: Column) -> Column:
-        new = F.ascii(F.substring(value, i, F.lit(1)))
-        old = F.when(i > window, F.ascii(F.substring(value, i - window, F.lit(1)))).otherwise(-1)
-        gone = F.when(old >= 0, F.get(a["counts"], old)).otherwise(0)
-        here = F.get(a["counts"], new) - (old == new).cast("int")
+    def step(a: Column, x: Column) -> Column:
+        gone = F.when(x["old"] >= 0, F.get(a["counts"], x["old"])).otherwise(0)
+        here = F.get(a["counts"], x["new"]) - (x["old"] == x["new"]).cast("int")
         total = a["sum"] - term(gone) + term(gone - 1) - term(here) + term(here + 1)
-        counts = F.transform(a["counts"], lambda n, c: n + (c == new).cast("int") - (c == old).cast("int"))
-        entropy = F.when(i >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(a["most"], entropy).alias("most"))
+        counts = F.transform(a["counts"], lambda n, c: n + (c == x["new"]).cast("int") - (c == x["old"]).cast("int"))
+        entropy = F.when(a["seen"] + 1 >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
+        return F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(a["most"], entropy).alias("most"),
+                        (a["seen"] + 1).alias("seen"))
 
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("most"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step)["most"]
+    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("most"),
+                     F.lit(0).alias("seen"))
+    return F.aggregate(pairs, start, step)["most"]
 
 
 def scan(docs: DataFrame, columns: Sequence[str] = ("doc_id",), text: str = "text",
@@ -89,7 +101,7 @@ def scan(docs: DataFrame, columns: Sequence[str] = ("doc_id",), text: str = "tex
     known = [F.when(F.col("__text").rlike(_QUICK[kind]), find_all(F.col("__text"), pattern, kind, rank, group, least))
              .otherwise(none) for rank, (kind, (pattern, group, least)) in enumerate(FORMS.items())]
     # a candidate needs a digit and a letter, which words of a language lack
-    quick = r"(?=[A-Za-z+/_-]{0,400}[0-9])(?=[0-9+/_-]{0,400}[A-Za-z])"
+    quick = r"(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
     strings = F.when(F.col("__text").rlike(_CANDIDATE.replace(")[", ")" + quick + "[", 1)),
                      find_all(F.col("__text"), _CANDIDATE, "random", len(FORMS))).otherwise(none)
     found = rows.select(*columns, F.sort_array(F.concat(*known)).alias("known"), strings.alias("__strings"))
