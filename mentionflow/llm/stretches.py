@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 import regex
 
 #: Remembered stretches in one Python worker, about 200 bytes each.
-MEMO_SIZE = 750_000
+MEMO_SIZE = 1_500_000
 
 _cut = regex.compile(r"(?= \S)", regex.V1).split
 
