@@ -7,6 +7,7 @@ they stay inside whole-stage code generation and never leave the JVM.
 from __future__ import annotations
 
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,3 +50,19 @@ def contains_all(text: str | Column, terms) -> Column:
 def weekday_prefix(create_time: str | Column) -> Column:
     """First three characters of the post time as text, unparsed."""
     return F.substring(_col(create_time), 1, 3)
+
+
+def all_mentions(text: str | Column, skip_addresses: bool = False) -> Column:
+    """Handles named by every mention in ``text``, without '.', '+' and '-' at their ends.
+
+    ``skip_addresses`` leaves out mentions that follow a handle character, as
+    the hosts of e-mail addresses do.  Mentions of such marks alone are left out.
+    """
+    pattern = ("(?<![a-zA-Z0-9_.+-])" if skip_addresses else "") + MENTION_PATTERN
+    names = F.transform(F.regexp_extract_all(_col(text), F.lit(pattern), F.lit(1)), lambda x: F.rtrim(x, F.lit(".+-")))
+    return F.filter(names, lambda x: x != "")
+
+
+def ascii_lower(name: str | Column) -> Column:
+    """``name`` with A-Z in lower case and every other character as it is."""
+    return F.translate(_col(name), ascii_uppercase, ascii_lowercase)

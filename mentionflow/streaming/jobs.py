@@ -16,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.functions.text import LIVE_STREAM_TERMS, contains_all, first_mention, weekday_prefix
+from mentionflow.functions.text import LIVE_STREAM_TERMS, all_mentions, ascii_lower, contains_all, first_mention, weekday_prefix
 from mentionflow.operators import ingest
 from mentionflow.plans.extracted_jobs import extracted_edges_sql
 from mentionflow.plans.ingest_jobs import TWEETS_UPSERT_RECAPTURES_SQL, posts_table
 from mentionflow.plans.workspace import Workspace
 from mentionflow.streaming.sinks import Changelog, append_files, run_to_end
+from mentionflow.sources.tables import read_watch_handles
 from mentionflow.streaming.sources import stream_table
 
 STREAM_KEYWORD_ALERTS_SQL = """
@@ -29,6 +30,11 @@ SELECT id, text FROM tweets
 WHERE strpos(text, 'going live') > 0 AND strpos(text, 'www.twitch') > 0
 """
 
+STREAM_WATCH_ALERTS_SQL = """
+WITH m AS (SELECT id, lower(rtrim(unnest(regexp_extract_all(text, '@([a-zA-Z0-9_.+-]+)', 1)), '.+-')) AS handle FROM tweets)
+SELECT DISTINCT id, list_name, handle FROM m JOIN watch_handles ON handle = lower(twitter_username)
+"""
+
 STREAM_MENTION_EDGES_SQL = extracted_edges_sql()
 
 STREAM_IN_DEGREE_SQL = f"""
@@ -80,6 +86,22 @@ def keyword_alerts(spark: SparkSession, data_dir: str, ws: Workspace,
     return spark.read.parquet(out)
 
 
+def watch_alerts(spark: SparkSession, data_dir: str, ws: Workspace,
+                 max_files_per_trigger: int | None = None, folder: bool = False) -> DataFrame:
+    """One alert per post, list and listed handle that the post mentions.
+
+    The stream remembers the alerts it gave, so neither a post delivered again
+    nor a restart repeats one.
+    """
+    posts = stream_table(spark, data_dir, "tweets", max_files_per_trigger, folder)
+    watched = read_watch_handles(spark, data_dir).select(ascii_lower("twitter_username").alias("handle"), "list_name").distinct()
+    named = posts.select("id", F.explode(all_mentions("text")).alias("name")).select("id", ascii_lower("name").alias("handle"))
+    alerts = named.join(watched, "handle").select("id", "list_name", "handle").dropDuplicates()
+    out = ws.path("watch_alerts")
+    run_to_end(append_files(alerts, out, ws.path("_checkpoints", "watch_alerts")))
+    return spark.read.schema(alerts.schema).parquet(out)
+
+
 def mention_edge_stream(spark: SparkSession, data_dir: str, ws: Workspace,
                         max_files_per_trigger: int | None = None, folder: bool = False) -> DataFrame:
     posts = stream_table(spark, data_dir, "tweets", max_files_per_trigger, folder)
@@ -181,6 +203,10 @@ def stream_keyword_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_alerts(spark, data_dir, Workspace.fresh(spark, "stream"))
 
 
+def stream_watch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watch_alerts(spark, data_dir, Workspace.fresh(spark, "stream"))
+
+
 def stream_mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return mention_edge_stream(spark, data_dir, Workspace.fresh(spark, "stream"))
 
