@@ -111,7 +111,7 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of each document under a model learnt from nine tenths of them."""
     docs = _table(spark, folder, "documents")
     path = f"{checkpoint_root(spark)}/words-{new_token()}"
-    suffix_tree.count_words(docs.where(fold(10) != 0)).write.parquet(path)
+    suffix_tree.count_words(docs.where(fold(10) != 0)).write.option("compression", "zstd").parquet(path)
     counts = spark.read.parquet(path)
     scored = suffix_tree.score_texts(docs, suffix_tree.grow_tree(counts), counts)
     return scored.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
