@@ -31,23 +31,39 @@ def plain_word(word: bytes) -> str:
     return _plain.sub("", word.decode("utf-8", "replace")).lower()
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
-    """Fewest words to insert, delete or replace to turn ``a`` into ``b``."""
-    row = np.arange(len(b) + 1)
-    places = row.copy()
+def _last_row(a: np.ndarray, b: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Fewest edits that turn ``a`` into each beginning of ``b``; ``row`` has those of an empty ``a``."""
+    places = np.arange(len(b) + 1)
     for i, word in enumerate(a, 1):
         best = np.minimum(row[1:] + 1, row[:-1] + (b != word))
         # insertions run along the row: a running minimum, less the distance run
         row = np.minimum.accumulate(np.append(i, best) - places) + places
-    return int(row[-1])
+    return row
+
+
+def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
+    """Fewest words to insert, delete or replace to turn ``a`` into ``b``."""
+    return int(_last_row(a, b, np.arange(len(b) + 1))[-1])
+
+
+def align(item: np.ndarray, stretch: np.ndarray) -> tuple[int, int]:
+    """Edits between ``item`` and the part of ``stretch`` most like it, and where that part begins."""
+    ends = _last_row(item, stretch, np.zeros(len(stretch) + 1, np.int64))
+    end = int(ends.argmin())
+    back = _last_row(item[::-1], stretch[:end][::-1], np.arange(end + 1))
+    lengths = np.flatnonzero(back == ends[end])
+    return int(ends[end]), end - int(lengths[np.abs(lengths - len(item)).argmin()])
 
 
 @dataclass
 class ItemIndex:
     """Benchmark items by the hashes of their embeddings.
 
-    ``walks`` random walks, each hashed at ``samples`` places: more walks find
-    more of the edited items, more samples bring fewer others to compare.
+    ``walks`` random walks, each hashed at up to ``samples`` places: more walks
+    find more of the edited items, more samples bring fewer others to compare.
+    Long items may hold more edits, and each leaves the walks apart for a
+    while, so they are hashed at fewer places; they have more words of their
+    own by which windows are chosen.
     """
 
     items: list[tuple[object, str]]
@@ -74,6 +90,8 @@ class ItemIndex:
         self.coins = random.integers(0, 2, (self.walks, 3 * longest, 64), np.int64)
         self.factors = random.integers(1, 1 << 62, (self.walks, self.samples), np.int64) | 1
         self.places = {n: random.integers(0, 2 * n, (self.walks, self.samples)) for n in self.sizes}
+        for n, places in self.places.items():
+            places[:, max(1, self.samples - int(self.max_edits * n) // 4):] = -1  # a step that no walk takes
         self.least, self.belongs = {}, {}
         for n, numbers in self.sizes.items():
             telling = min(int(self.tells(self.words[i]).sum()) for i in numbers)
@@ -139,6 +157,7 @@ class ItemIndex:
     def search(self, words: np.ndarray, text: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(text, item, first word, edits) of every item found in ``words``; ``text`` owns each word."""
         best: dict[tuple[int, int], tuple[int, int]] = {}
+        aligned: dict[tuple[int, int], int] = {}
         if not self.sizes or len(words) < min(self.sizes):
             return []
         all_starts, all_sizes = self.windows(words, text)
@@ -148,10 +167,15 @@ class ItemIndex:
             met = {(i, item) for i, walk in np.argwhere(np.isin(keys, self.keys)).tolist() for item in self.buckets[int(keys[i, walk])]}
             for i, (size, number) in sorted(met):
                 start, key = int(starts[i]), (int(text[starts[i]]), number)
-                if size == sizes[i] and best.get(key, (1, 0))[0]:
-                    distance = edit_distance(self.words[number], words[start:start + size])
-                    if distance <= int(self.max_edits * size):
-                        best[key] = min(best.get(key, (distance, start)), (distance, start))
+                edits = int(self.max_edits * size)
+                # windows that begin within the edits after one that was aligned lie in its stretch
+                if size == sizes[i] and best.get(key, (1, 0))[0] and not 0 <= start - aligned.get(key, -size) <= edits:
+                    aligned[key] = start
+                    low = max(start - edits, int(np.searchsorted(text, key[0])))
+                    high = min(start + size + 2 * edits, int(np.searchsorted(text, key[0], "right")))
+                    distance, first = align(self.words[number], words[low:high])
+                    if distance <= edits:
+                        best[key] = min(best.get(key, (distance, low + first)), (distance, low + first))
         return [(t, n, start, distance) for (t, n), (distance, start) in sorted(best.items())]
 
 
