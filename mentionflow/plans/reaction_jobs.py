@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionflow.operators import reactions
+from mentionflow.operators import reactions, spread
 from mentionflow.plans.workspace import Workspace
 from mentionflow.sources.catalog import replace_table, save_table
 from mentionflow.sources.tables import read_recaptures, read_tweets
@@ -92,3 +92,8 @@ def mention_graph_resolved(spark: SparkSession, data_dir: str, workspace: Worksp
     ws = workspace or Workspace.fresh(spark, "resolved")
     replace_table(reactions.resolved_mentions(read_tweets(spark, data_dir)), ws.name("mention_graph"))
     return spark.table(ws.name("mention_graph"))
+
+
+def news_spread_times(spark: SparkSession, data_dir: str, start: str = "streamhub_live") -> DataFrame:
+    """When each handle could first have heard the news of ``start``, and from whom."""
+    return spread.spread_times(read_tweets(spark, data_dir), start)
