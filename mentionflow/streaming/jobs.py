@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.functions.text import LIVE_STREAM_TERMS, all_mentions, ascii_lower, contains_all, first_mention, weekday_prefix
-from mentionflow.operators import ingest
+from mentionflow.operators import bursts, ingest
 from mentionflow.plans.extracted_jobs import extracted_edges_sql
 from mentionflow.plans.ingest_jobs import TWEETS_UPSERT_RECAPTURES_SQL, posts_table
+from mentionflow.plans.reaction_jobs import TIMED_POSTS_SQL
 from mentionflow.plans.workspace import Workspace
 from mentionflow.streaming.sinks import Changelog, append_files, run_to_end
 from mentionflow.sources.tables import read_watch_handles
@@ -35,6 +36,14 @@ WITH m AS (SELECT id, lower(rtrim(unnest(regexp_extract_all(text, '@([a-zA-Z0-9_
 SELECT DISTINCT id, list_name, handle FROM m JOIN watch_handles ON handle = lower(twitter_username)
 """
 
+STREAM_MENTION_BURSTS_SQL = TIMED_POSTS_SQL + """,
+m AS (SELECT DISTINCT handle AS node, moment, twitter_username AS author, id FROM t WHERE handle <> twitter_username AND moment IS NOT NULL),
+g AS (SELECT *, coalesce(moment - lag(moment) OVER w > INTERVAL 30 MINUTE, true) AS fresh FROM m WINDOW w AS (PARTITION BY node ORDER BY moment)),
+b AS (SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY node ORDER BY moment) AS number FROM g)
+SELECT node, min(moment) AS started_at, max(moment) AS ended_at, count(DISTINCT author) AS n_authors, count(DISTINCT id) AS n_posts
+FROM b GROUP BY node, number HAVING count(DISTINCT author) >= 5
+"""
+
 STREAM_MENTION_EDGES_SQL = extracted_edges_sql()
 
 STREAM_IN_DEGREE_SQL = f"""
@@ -102,6 +111,20 @@ def watch_alerts(spark: SparkSession, data_dir: str, ws: Workspace,
     return spark.read.schema(alerts.schema).parquet(out)
 
 
+def mention_bursts(spark: SparkSession, data_dir: str, ws: Workspace,
+                   max_files_per_trigger: int | None = None, folder: bool = False) -> DataFrame:
+    """Handles that many people mention in quick succession, from all posts that have arrived.
+
+    A late post can join two bursts, so none is ever final.  The stream itself
+    keeps no state: it saves who mentions whom and when, and the bursts are
+    found in what is saved, also while it runs.
+    """
+    mentions = bursts.timed_mentions(stream_table(spark, data_dir, "tweets", max_files_per_trigger, folder))
+    out = ws.path("timed_mentions")
+    run_to_end(append_files(mentions, out, ws.path("_checkpoints", "timed_mentions")))
+    return bursts.bursts(spark.read.schema(mentions.schema).parquet(out))
+
+
 def mention_edge_stream(spark: SparkSession, data_dir: str, ws: Workspace,
                         max_files_per_trigger: int | None = None, folder: bool = False) -> DataFrame:
     posts = stream_table(spark, data_dir, "tweets", max_files_per_trigger, folder)
@@ -207,6 +230,10 @@ def stream_watch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return watch_alerts(spark, data_dir, Workspace.fresh(spark, "stream"))
 
 
+def stream_mention_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mention_bursts(spark, data_dir, Workspace.fresh(spark, "stream"))
+
+
 def stream_mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return mention_edge_stream(spark, data_dir, Workspace.fresh(spark, "stream"))
 
