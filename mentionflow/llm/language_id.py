@@ -8,9 +8,9 @@ letter at a time, for many stretches of text side by side.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
@@ -57,32 +57,39 @@ def suffix_automaton(symbols: Sequence[int], alphabet: int) -> np.ndarray:
     return table
 
 
-def _letters(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+@cache
+def _forms() -> np.ndarray:
+    """Every character's form in lower case if it is a letter, else a blank."""
+    forms = np.full(0x110000, ord(" "), np.uint32)
+    letters = [i for i in range(0x110000) if chr(i).isalpha()]
+    forms[letters] = [ord(low) if len(low := chr(i).lower()) == 1 else i for i in letters]
+    return forms
+
+
+def plain_letters(text: str) -> bytes:
+    """The letters of ``text`` in lower case as UTF-8; all else after a letter is one blank."""
+    found = _forms()[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
+    letter = found != ord(" ")
+    return found[letter | np.append(False, letter)[:len(found)]].tobytes().decode("utf-32-le").encode()
 
 
 @dataclass
 class LanguageModel:
-    """One suffix automaton per language over a common alphabet of letters."""
+    """One suffix automaton per language over the bytes of letters, so that no script is too large for it."""
 
-    alphabet: str
+    alphabet: bytes
     automata: dict[str, np.ndarray]
 
     def __post_init__(self):
-        self._symbol: np.ndarray | None = None
+        self._number: np.ndarray | None = None
 
     def symbols(self, text: str) -> np.ndarray:
-        """Letters as numbers without regard to case; all else between two letters is one blank."""
-        if self._symbol is None:
-            known = np.zeros(0x110000, np.uint8)
-            known[[i for i in range(0x110000) if chr(i).isalpha()]] = _UNKNOWN
-            for number, letter in enumerate(self.alphabet, 2):
-                for form in (letter, letter.upper()):
-                    if len(form) == 1:
-                        known[ord(form)] = number
-            self._symbol = known
-        found = self._symbol[_letters(text)]
-        return found[(found != _BLANK) | np.append(found[:-1] != _BLANK, False)[:len(found)]] if len(found) else found
+        """The bytes of :func:`plain_letters` as numbers."""
+        if self._number is None:
+            self._number = np.full(256, _UNKNOWN, np.uint8)
+            self._number[ord(" ")] = _BLANK
+            self._number[list(self.alphabet)] = np.arange(2, len(self.alphabet) + 2)
+        return self._number[np.frombuffer(plain_letters(text), np.uint8)]
 
     def phrases(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """Phrases that each text needs in each language, one column per language."""
@@ -130,24 +137,26 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
         letters_per_language: int = 32_000, texts_per_language: int = 200) -> LanguageModel:
     """A model of every language in ``lang``, from a bounded sample of the labelled texts.
 
-    About ``texts_per_language`` texts are drawn for each language, and at
-    most ``letters_per_language`` letters are taken from them in equal parts.
-    Rows without a text or a language are left out.
+    About ``texts_per_language`` texts are drawn for each language, and
+    ``letters_per_language`` letters are taken from them in equal parts, each
+    from a place that a hash of the text chooses.  Rows without a text or a
+    language are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         "lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    samples: dict[str, list[str]] = {}
-    share = letters_per_language // texts_per_language * 4
+    samples: dict[str, bytes] = {}
     for name in sorted(sizes):
-        drawn = hash_sample(rows.where(F.col("lang") == name), texts_per_language, "text")
-        samples[name] = [r[0] for r in drawn.select(F.substring("text", 1, share * 4)).collect()]
-    counts = Counter(c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha())
-    model = LanguageModel("".join(sorted(c for c, _ in counts.most_common(250))), {})
-    for name, texts in samples.items():
-        taken = np.concatenate([np.append(model.symbols(t)[:share], _BLANK) for t in sorted(texts)] or [[]])
-        if (taken != _BLANK).any():
-            model.automata[name] = suffix_automaton(taken[:letters_per_language].tolist(), len(model.alphabet) + 2)
+        share = letters_per_language // min(sizes[name], texts_per_language)
+        place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - share, F.lit(1)))
+        # blanks and marks fall away, so more is read than is taken; of equal texts one is enough
+        pieces = hash_sample(rows.where(F.col("lang") == name), texts_per_language, "text").select(
+            F.substring("text", place.cast("int") + 1, F.lit(2 * share))).distinct()
+        samples[name] = b" ".join(plain_letters(r[0]).decode()[:share].encode() for r in sorted(pieces.collect()))
+    model = LanguageModel(bytes(sorted(set(b"".join(samples.values())) - {ord(" ")})), {})
+    for name, sample in samples.items():
+        if sample.strip():
+            model.automata[name] = suffix_automaton(model.symbols(sample.decode()).tolist(), len(model.alphabet) + 2)
     return model
 
 

@@ -78,15 +78,19 @@ def binomial_tail(k: Column, n: Column, share: float) -> Column:
     return F.when(k >= n * share, F.lit(1.0)).otherwise(total["sum"])
 
 
-def certify_cutoffs(good: DataFrame, max_false_rejections: float = 0.05, error: float = 0.05) -> DataFrame:
+def certify_cutoffs(good: DataFrame, max_false_rejections: float = 0.05, error: float = 0.05,
+                    tolerated: float = 0.001) -> DataFrame:
     """``stratum, rule, cutoff``: the cut-offs to use, from :func:`shares` of known good texts.
 
     With probability ``1 - error`` all rules together reject at most
     ``max_false_rejections`` of the good texts of every stratum.  The share is
     split among the rules; the error among rules and strata.  Within a rule,
     cut-offs are tested mildest first until one fails, which needs no further
-    correction.  Of those that pass, the strictest of the ones with fewest
-    false rejections is taken.  A stratum with too few labels gets no cut-off.
+    correction.  Of those that pass, the strictest is taken whose share of
+    false rejections is at most ``tolerated``, so that single odd or mislabelled
+    texts don't loosen a rule, however many labels there are; if none is, the
+    strictest of the ones with fewest false rejections.  A stratum with too few
+    labels gets no cut-off.
     """
     spark, share = good.sparkSession, max_false_rejections / len(CUTOFFS)
     counts = [F.struct(F.lit(rule).alias("rule"), F.lit(i).alias("place"), F.lit(cutoff).alias("cutoff"),
@@ -95,11 +99,12 @@ def certify_cutoffs(good: DataFrame, max_false_rejections: float = 0.05, error:
     tested = (good.groupBy("stratum").agg(F.count("*").alias("n"), F.array(*counts).alias("tests"))
               .select("stratum", "n", F.inline("tests"))
               .withColumn("passed", binomial_tail(F.col("k"), F.col("n"), share) <= error / len(CUTOFFS) / len(STRATA)))
+    excess = F.greatest(F.col("k") - tolerated * F.col("n"), F.lit(0.0)).alias("excess")
     ordered = tested.groupBy("stratum", "rule").agg(F.sort_array(F.collect_list(
-        F.struct("place", "passed", "k", "cutoff"))).alias("tests"))  # a dozen tests each
+        F.struct("place", "passed", excess, "cutoff"))).alias("tests"))  # a dozen tests each
     first = F.coalesce(F.array_min(F.transform(F.filter("tests", lambda t: ~t["passed"]), lambda t: t["place"])), F.lit(99))
     usable = F.transform(F.filter("tests", lambda t: t["place"] < first),
-                         lambda t: F.struct(t["k"].alias("k"), (-t["place"]).alias("order"), t["cutoff"].alias("cutoff")))
+                         lambda t: F.struct(t["excess"].alias("excess"), (-t["place"]).alias("order"), t["cutoff"].alias("cutoff")))
     return ordered.select("stratum", "rule", F.array_min(usable)["cutoff"].alias("cutoff")).where("cutoff is not null")
 
 
