@@ -9,7 +9,7 @@ from statistics import median
 
 import pytest
 
-from mentionflow.operators.bursts import bursts
+from mentionflow.operators.bursts import bursts, timed_mentions
 from mentionflow.operators.like_model import LikeModel, posts_at
 from mentionflow.operators.post_search import PostIndex
 from mentionflow.plans import reaction_jobs
@@ -30,6 +30,15 @@ def test_against_sql(spark, data_root, scale):
         assert same_rows([tuple(r) for r in job(spark, folder).collect()], duck(folder).execute(sql).fetchall()), job.__name__
 
 
+def test_long_pauses_against_sql(spark, data_root):
+    """The given posts hold hardly a burst within half an hour, but many with pauses of up to two days."""
+    folder = os.path.join(data_root, "sf0.01")
+    sql = stream_jobs.STREAM_MENTION_BURSTS_SQL.replace("30 MINUTE", "2880 MINUTE").replace(">= 5", ">= 3")
+    want = duck(folder).execute(sql).fetchall()
+    got = bursts(timed_mentions(spark.read.parquet(f"{folder}/tweets.parquet")), pause_minutes=2880, min_authors=3).collect()
+    assert len(want) > 20 and same_rows([tuple(r) for r in got], want)
+
+
 def test_search_answers_from_the_saved_index(spark):
     posts = [(1, "b red"), (1, "a red"), (1, "a red"), (0, "Blue blue"), (2, ""), (3, None), (4, "Ärger-red99 ärger")]
     ws = Workspace.fresh(spark, "search")
