@@ -92,7 +92,7 @@ def keyword_alerts(spark: SparkSession, data_dir: str, ws: Workspace,
     hits = posts.where(contains_all("text", LIVE_STREAM_TERMS)).select("id", "text")
     out = ws.path("keyword_alerts")
     run_to_end(append_files(hits, out, ws.path("_checkpoints", "keyword_alerts")))
-    return spark.read.parquet(out)
+    return spark.read.schema(hits.schema).parquet(out)
 
 
 def watch_alerts(spark: SparkSession, data_dir: str, ws: Workspace,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mentionflow.plans.workspace import is_folder
 from mentionflow.sources.tables import SCHEMAS
 
 
@@ -16,13 +17,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None, folder: bool = False) -> DataFrame:
     """A streaming DataFrame over table ``name`` in ``data_dir``.
 
-    With ``folder`` the table is the folder ``<data_dir>/<name>.parquet``
-    holding many files (new files become new input); otherwise it is the
-    single file of that name.
+    ``<data_dir>/<name>.parquet`` is a folder holding many files (new files
+    become new input) or a single file.  ``folder`` says that it is the former,
+    even if it doesn't exist yet; else the file system tells.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if folder:
-        return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if folder or is_folder(spark, path):
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -108,3 +108,9 @@ def test_changelog_compaction(spark):
     assert log.compact() == 1
     log.write_batch(spark.createDataFrame([("b", 5)], schema), 2)
     assert rows(log.current()) == [(None, 1), ("a", 2), ("b", 5)]
+
+
+def test_tables_of_many_files_are_found(spark, split_dir):
+    src, out = split_dir
+    assert same_rows(jobs.stream_keyword_alerts(spark, out).collect(), search.keyword_search(read_tweets(spark, src)).collect())
+    assert same_rows(jobs.stream_graph_degrees(spark, out).collect(), degrees.degree_table(read_edges(spark, src)).collect())
