@@ -131,7 +131,7 @@ def mention_edge_stream(spark: SparkSession, data_dir: str, ws: Workspace,
     pairs = mention_stream(posts).dropDuplicates(["src", "dst"])
     out = ws.path("mention_edges")
     run_to_end(append_files(pairs, out, ws.path("_checkpoints", "mention_edges")))
-    return spark.read.parquet(out)
+    return spark.read.schema(pairs.schema).parquet(out)
 
 
 def in_degree_stream(spark: SparkSession, data_dir: str, ws: Workspace,

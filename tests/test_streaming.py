@@ -114,3 +114,10 @@ def test_tables_of_many_files_are_found(spark, split_dir):
     src, out = split_dir
     assert same_rows(jobs.stream_keyword_alerts(spark, out).collect(), search.keyword_search(read_tweets(spark, src)).collect())
     assert same_rows(jobs.stream_graph_degrees(spark, out).collect(), degrees.degree_table(read_edges(spark, src)).collect())
+
+
+def test_no_posts_yet(spark, tmp_path):
+    (tmp_path / "tweets.parquet").mkdir()
+    edges = jobs.stream_mention_edges(spark, str(tmp_path))
+    assert edges.columns == ["src", "dst"] and edges.count() == 0
+    assert jobs.stream_keyword_alerts(spark, str(tmp_path)).count() == 0
