@@ -31,6 +31,20 @@ def all_distances(pairs):
     return len(found), sum(found) / len(found) if found else None
 
 
+def most_joined(df):
+    """Rows of the largest join of a table that was collected."""
+    def of(plan):
+        if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+            plan = plan.executedPlan()
+        if hasattr(plan, "plan") and plan.getClass().getSimpleName().endswith("QueryStageExec"):
+            plan = plan.plan()
+        own = plan.metrics().get("numOutputRows") if "Join" in plan.nodeName() else None
+        children = plan.children()
+        return max([own.get().value() if own is not None and own.isDefined() else 0, *(of(children.apply(i)) for i in range(children.size()))])
+
+    return of(df._jdf.queryExecution().executedPlan())
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_separation_of_real_edges(spark, data_root, scale):
     edges = read_edges(spark, os.path.join(data_root, scale))
@@ -75,3 +89,16 @@ def test_audiences_at_the_bounds(spark):
     pairs = fans("all", 0, 25) + fans("five", 0, 5) + fans("four", 0, 4) + fans("x", 50, 53) + fans("y", 51, 54)
     got = {(r.user_a, r.user_b): (r.n_shared, r.overlap) for r in audience_overlap(edges_df(spark, pairs)).collect()}
     assert got == {("all", "five"): (5, 0.2), ("five", "four"): (4, 0.8)}
+
+
+def test_busy_fans_bring_no_pairs_of_their_own(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    want = duck(folder).execute(insight_jobs.AUDIENCE_OVERLAP_SQL).fetchall()
+    for busy in (2, 12, 40):  # nearly all fans are busy, half of them, a few
+        assert same_rows(audience_overlap(read_edges(spark, folder), busy=busy).collect(), want)
+    # one fan of everybody; the pairs of handles that only it joins are never met
+    pairs = [("all", f"u{i}") for i in range(2000)] + [(f"f{i}{k}", f"u{i}") for i in range(2000) for k in range(2)]
+    pairs += [(f"f0{k}", "twin") for k in range(2)] + [("all", "twin")]
+    got = audience_overlap(edges_df(spark, pairs))
+    assert [tuple(r) for r in got.collect()] == [("twin", "u0", 3, 1.0)]
+    assert most_joined(got) < 10_000
