@@ -102,3 +102,16 @@ def test_busy_fans_bring_no_pairs_of_their_own(spark, data_root):
     got = audience_overlap(edges_df(spark, pairs))
     assert [tuple(r) for r in got.collect()] == [("twin", "u0", 3, 1.0)]
     assert most_joined(got) < 10_000
+
+
+def test_busy_contacts_are_not_followed_for_each_handle(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    want = duck(folder).execute(insight_jobs.MENTION_RECOMMENDATIONS_SQL).fetchall()
+    for busy in (1, 20):  # every contact is busy, a few are
+        assert same_rows(recommendations(read_edges(spark, folder), busy=busy).collect(), want)
+    # all know the hub, which knows all: 1,500 x 1,500 pairs that are never met
+    pairs = [(f"u{i:04d}", "hub") for i in range(1500)] + [("hub", f"u{i:04d}") for i in range(1500)]
+    got = recommendations(edges_df(spark, pairs))
+    rows = {tuple(r) for r in got.collect()}
+    assert rows == {(f"u{i:04d}", f"u{j:04d}", 1) for i in range(1500) for j in range(11 if i < 10 else 10) if i != j}
+    assert most_joined(got) < 100_000
