@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mentionflow.operators import ranking, search, traversal
 from mentionflow.plans import adjacency, graph_jobs, popularity_jobs, post_jobs
+from mentionflow.plans.workspace import Workspace
 from mentionflow.sources.tables import read_edges, read_tweets
 
 
@@ -96,3 +97,13 @@ def test_few_hops_need_no_copy_of_the_edges(spark, data_root):
 
     text = plan_text(hop_jobs.watch_reach_counts(spark, os.path.join(data_root, "sf0.001")))
     assert "graph_edges.parquet" in text and "Bucketed: true" not in text
+
+
+def test_search_index_shuffles_each_part_once(spark, monkeypatch):
+    from mentionflow.operators.post_search import PostIndex
+
+    plans, keep = {}, Workspace.keep
+    monkeypatch.setattr(Workspace, "keep", lambda ws, label, df: plans.update({label: plan_text(df)}) or keep(ws, label, df))
+    posts = spark.createDataFrame([(1, "a b a"), (1, "a b a"), (2, "b")], "id bigint, text string")
+    PostIndex(Workspace.fresh(spark, "search"), posts)
+    assert len(plans) == 3 and all(text.count("Exchange ") == 1 for text in plans.values())
