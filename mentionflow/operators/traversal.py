@@ -29,7 +29,7 @@ from mentionflow.plans.adjacency import (
     salt_of,
     write_bucketed,
 )
-from mentionflow.plans.workspace import Workspace, new_token
+from mentionflow.plans.workspace import Workspace, checkpoint_root, new_token
 
 
 def expand_frontier(edges: DataFrame, distances: DataFrame, level: int) -> DataFrame:
@@ -155,23 +155,31 @@ def reach_counts(edges: DataFrame, handles: DataFrame, n_iter: int = 2) -> DataF
 
     Meant for few hops from few handles: each hop is a plain join with the
     edges as they are, without the copy that a :class:`HopSearch` makes.  A
-    handle absent from the edges gets zeros.
+    vertex has one bit for each handle that reaches it, so 64 handles share a
+    row.  A handle absent from the edges gets zeros.
     """
-    h = handles.select(F.col(handles.columns[0]).alias("node")).where(
-        F.col("node").isNotNull()).distinct()
+    spark = edges.sparkSession
+    path = f"{checkpoint_root(spark)}/reach-{new_token()}"
+    named = handles.select(F.col(handles.columns[0]).alias("node")).where(F.col("node").isNotNull()).distinct()
+    # saved, since a handle must keep its number
+    named.withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
+    h = spark.read.parquet(path)
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
-    ends = h.select(F.col("node").alias("origin"), F.col("node").alias("end"))
+    ends = h.select(F.expr("number div 64").alias("block"), F.col("node").alias("end"),
+                    F.expr("shiftleft(1L, cast(number % 64 as int))").alias("bits"))
     found = None
     for hop in range(1, n_iter + 1):
-        ends = (ends.join(e, ends["end"] == e["src"]).where(F.col("dst") != F.col("origin"))
-                .select("origin", F.col("dst").alias("end")).distinct())
-        level = ends.withColumn("distance", F.lit(hop))
+        ends = ends.join(e, ends["end"] == e["src"]).groupBy("block", F.col("dst").alias("end")).agg(F.bit_or("bits").alias("bits"))
+        level = ends.withColumn("first", F.col("bits") if hop == 1 else F.lit(0).cast("long"))
         found = level if found is None else found.unionByName(level)
-    nearest = found.groupBy("origin", "end").agg(F.min("distance").alias("distance"))
-    counts = nearest.groupBy("origin").agg(
-        F.count(F.lit(1)).alias("n_reached"),
-        F.count_if(F.col("distance") == 1).alias("n_hop1"))
-    out = h.join(counts, h["node"] == counts["origin"], "left")
-    return out.select(F.col("node").alias("twitter_username"),
-                      F.coalesce("n_reached", F.lit(0)).cast("long").alias("n_reached"),
-                      F.coalesce("n_hop1", F.lit(0)).cast("long").alias("n_hop1"))
+    reached = found.groupBy("block", "end").agg(F.bit_or("bits").alias("bits"), F.bit_or("first").alias("first"))
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("bits", i) == 1)
+    pairs = reached.select("end", "block", "first", F.explode(places).alias("place")).select(
+        "end", (F.col("block") * 64 + F.col("place")).alias("number"), F.getbit("first", "place").alias("first"))
+    # a handle that reaches itself doesn't count, so its own row is told apart
+    own = h.select(F.col("node").alias("end"), F.col("number").alias("own"))
+    counts = pairs.join(own, "end", "left").where("own is null or own != number").groupBy("number").agg(
+        F.count(F.lit(1)).alias("n_reached"), F.sum("first").alias("n_hop1"))
+    return h.join(counts, "number", "left").select(
+        F.col("node").alias("twitter_username"), F.coalesce("n_reached", F.lit(0)).cast("long").alias("n_reached"),
+        F.coalesce("n_hop1", F.lit(0)).cast("long").alias("n_hop1"))

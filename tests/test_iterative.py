@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 
 import pytest
 
@@ -59,6 +60,18 @@ def test_reach_counts(spark):
     assert got == [("B", 2, 1), ("a", 2, 1), ("d", 0, 0), ("none", 0, 0)]
 
 
+def test_reach_counts_of_many_handles(spark):
+    """More handles than one row has bits for, in a ring with a few shortcuts."""
+    pairs = [(f"h{i}", f"h{(i + step) % 150}") for i in range(150) for step in (1, 149, *([7] if i % 3 else []))]
+    after = defaultdict(set)
+    for a, b in pairs:
+        after[a].add(b)
+    want = {a: (len({c for b in after[a] for c in after[b]} | after[a] - {a}) - 1, len(after[a])) for a in after}
+    handles = spark.createDataFrame([(a,) for a in after], "h string")
+    got = {r[0]: (r[1], r[2]) for r in traversal.reach_counts(edges_df(spark, pairs), handles, 2).collect()}
+    assert got == want
+
+
 def test_finished_ranks_leave_no_scratch(spark, edges, exact_ranks):
     ws = Workspace.fresh(spark, "scratch_test")
     ranking.RankJob(edges, ws, iterations=3).run()  # stopped after three rounds

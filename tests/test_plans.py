@@ -99,6 +99,13 @@ def test_few_hops_need_no_copy_of_the_edges(spark, data_root):
     assert "graph_edges.parquet" in text and "Bucketed: true" not in text
 
 
+def test_handles_share_the_rows_of_what_they_reach(spark, data_root):
+    from mentionflow.plans import hop_jobs
+
+    text = plan_text(hop_jobs.watch_reach_counts(spark, os.path.join(data_root, "sf0.001")))
+    assert "partial_bit_or" in text and "hashpartitioning(origin" not in text
+
+
 def test_search_index_shuffles_each_part_once(spark, monkeypatch):
     from mentionflow.operators.post_search import PostIndex
 
