@@ -79,12 +79,14 @@ def _both_ways(pairs: DataFrame, starts: DataFrame) -> DataFrame:
     """``node, after, before``: whether a handle is reached from one of ``starts``, and whether it reaches one.
 
     Both directions are one search, in a graph that holds every handle twice.
+    ``pairs`` has no repeated row.
     """
     after, before = F.lit(">"), F.lit("<")
     twice = pairs.select(F.explode(F.array(
         F.struct(F.concat(after, "src").alias("src"), F.concat(after, "dst").alias("dst")),
         F.struct(F.concat(before, "dst").alias("src"), F.concat(before, "src").alias("dst")))).alias("x")).select("x.*")
-    found = bfs(twice, starts.select(F.explode(F.array(F.concat(after, "node"), F.concat(before, "node"))).alias("node")), None)
+    found = bfs(twice, starts.select(F.explode(F.array(F.concat(after, "node"), F.concat(before, "node"))).alias("node")), None,
+                distinct=True)
     return found.groupBy(F.expr("substr(node, 2)").alias("node")).agg(
         F.max(F.col("node").startswith(">")).alias("after"), F.max(F.col("node").startswith("<")).alias("before"))
 

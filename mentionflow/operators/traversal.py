@@ -47,15 +47,20 @@ def expand_frontier(edges: DataFrame, distances: DataFrame, level: int) -> DataF
 
 
 class HopSearch:
-    """Level-synchronous search over a bucketed copy of the distinct edges."""
+    """Level-synchronous search over a bucketed copy of the distinct edges.
+
+    ``distinct`` tells that ``edges`` has no repeated row and no NULL end, so
+    that they needn't be compared with each other.
+    """
 
     def __init__(self, edges: DataFrame, workspace: Workspace | None = None,
-                 split_rows: int = DEFAULT_SPLIT_ROWS, rows_per_bucket: int = ROWS_PER_BUCKET):
+                 split_rows: int = DEFAULT_SPLIT_ROWS, rows_per_bucket: int = ROWS_PER_BUCKET, distinct: bool = False):
         self.spark: SparkSession = edges.sparkSession
         self.ws = workspace or Workspace.fresh(self.spark, "hops")
         token = new_token()
-        pairs = (edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-                 .select("src", "dst").distinct())
+        pairs = edges.select("src", "dst")
+        if not distinct:
+            pairs = pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
         fan = pairs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("n"))
         self.vertex_table = self.ws.name(f"hop_vertices_{token}")
         counted = Observation(f"hop_edges_{token}")
@@ -132,14 +137,15 @@ def _as_sources(spark: SparkSession, start) -> DataFrame:
 
 
 def bfs(edges: DataFrame, start, n_iter: int | None = 5, workspace: Workspace | None = None,
-        split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+        split_rows: int = DEFAULT_SPLIT_ROWS, distinct: bool = False) -> DataFrame:
     """``node, distance``: fewest hops from ``start`` within ``n_iter``.
 
     ``start`` is a handle or a one-column (``node``) DataFrame of handles; with
     several, the distance is from the nearest.  Each start has distance 0 even
-    when it is in no edge; unreached vertices have no row.
+    when it is in no edge; unreached vertices have no row.  ``distinct`` is that
+    of :class:`HopSearch`.
     """
-    search = HopSearch(edges, workspace, split_rows)
+    search = HopSearch(edges, workspace, split_rows, distinct=distinct)
     srcs = _as_sources(edges.sparkSession, start)
     sources = srcs.select(F.lit("").alias("origin"), F.col(srcs.columns[0]).alias("node"))
     return search.run(sources, n_iter).select("node", "distance")

@@ -114,3 +114,13 @@ def test_search_index_shuffles_each_part_once(spark, monkeypatch):
     posts = spark.createDataFrame([(1, "a b a"), (1, "a b a"), (2, "b")], "id bigint, text string")
     PostIndex(Workspace.fresh(spark, "search"), posts)
     assert len(plans) == 3 and all(text.count("Exchange ") == 1 for text in plans.values())
+
+
+def test_circles_are_searched_without_comparing_pairs_again(spark, monkeypatch):
+    from mentionflow.operators import bowtie
+
+    plans, write = [], traversal.write_bucketed
+    monkeypatch.setattr(traversal, "write_bucketed", lambda df, *rest: plans.append(plan_text(df)) or write(df, *rest))
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "a"), ("b", "c")], "src string, dst string")
+    assert dict(map(tuple, bowtie.mention_bowtie(edges).collect())) == {"a": "core", "b": "core", "c": "out"}
+    assert plans and not any("Aggregate" in text for text in plans)
